@@ -8,6 +8,7 @@ from panelkit.functions.row import (
     latest_period,
     latest_value,
     line_fit,
+    line_moments,
     percent_of,
     period_from_name,
     period_of,
@@ -25,6 +26,7 @@ __all__ = [
     "latest_period",
     "latest_value",
     "line_fit",
+    "line_moments",
     "number_text",
     "percent_of",
     "period_from_name",

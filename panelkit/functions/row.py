@@ -79,32 +79,42 @@ def abs_changes(cols) -> list[Column]:
     return [F.abs(cs[i] - cs[i - 1]) for i in range(1, len(cs))]
 
 
-def line_fit(cols) -> tuple[Column, Column, Column]:
-    """Ordinary least-squares line of value on year over the present cells.
+def line_moments(cols) -> dict[str, Column]:
+    """Centred moments of value on year over a row's present cells.
 
-    Returns ``(n_obs, slope, value_at)``, where ``value_at(year)`` is the line's
-    value at a year. Sums are centred on the means for accuracy; slope is NULL
-    with fewer than two present cells.
+    Keys: ``n`` (present cells), ``mean_t``, ``mean_y``, ``sxx`` and ``sxy`` (sums
+    of squared / crossed deviations from the means). Centring keeps the sums
+    accurate for large values.
     """
     names = list(cols)
-    years = [period_of(c) for c in names]
+    years = [float(period_of(c)) for c in names]
     present = [F.col(c).isNotNull() for c in names]
     n = reduce(lambda a, b: a + b, [p.cast("long") for p in present])
     sum_t = reduce(lambda a, b: a + b,
-                   [F.when(p, F.lit(float(t))).otherwise(F.lit(0.0)) for p, t in zip(present, years)])
+                   [F.when(p, F.lit(t)).otherwise(F.lit(0.0)) for p, t in zip(present, years)])
     sum_y = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in names])
     mean_t = sum_t / n
     mean_y = sum_y / n
     sxy = reduce(lambda a, b: a + b, [
-        F.when(p, (F.lit(float(t)) - mean_t) * (F.col(c) - mean_y)).otherwise(F.lit(0.0))
+        F.when(p, (F.lit(t) - mean_t) * (F.col(c) - mean_y)).otherwise(F.lit(0.0))
         for p, t, c in zip(present, years, names)
     ])
     sxx = reduce(lambda a, b: a + b, [
-        F.when(p, (F.lit(float(t)) - mean_t) * (F.lit(float(t)) - mean_t)).otherwise(F.lit(0.0))
+        F.when(p, (F.lit(t) - mean_t) * (F.lit(t) - mean_t)).otherwise(F.lit(0.0))
         for p, t in zip(present, years)
     ])
-    slope = F.when((n >= 2) & (sxx > 0), sxy / sxx)
-    return n, slope, lambda year: mean_y + slope * (F.lit(float(year)) - mean_t)
+    return {"n": n, "mean_t": mean_t, "mean_y": mean_y, "sxx": sxx, "sxy": sxy}
+
+
+def line_fit(cols) -> tuple[Column, Column, Column]:
+    """Ordinary least-squares line of value on year over the present cells.
+
+    Returns ``(n_obs, slope, value_at)``, where ``value_at(year)`` is the line's
+    value at a year. Slope is NULL with fewer than two present cells.
+    """
+    m = line_moments(cols)
+    slope = F.when((m["n"] >= 2) & (m["sxx"] > 0), m["sxy"] / m["sxx"])
+    return m["n"], slope, lambda year: m["mean_y"] + slope * (F.lit(float(year)) - m["mean_t"])
 
 
 def percent_of(pct, base) -> Column:

@@ -226,6 +226,7 @@ __all__ = [
     "child_employment_values",
     "enrollment_missing",
     "enrollment_trend",
+    "focal_trend",
     "income_share_change_histogram",
     "income_share_group_changes",
     "income_share_max_change",
@@ -239,3 +240,20 @@ __all__ = [
     "spending_per_capita_trend",
     "spending_share_trend",
 ]
+
+
+def focal_trend(facts: DataFrame, economies: DataFrame, focal: str, label: str,
+                codes: list[str] | None = None, first: int = RECENT[0],
+                last: int = RECENT[1]) -> DataFrame:
+    """The group comparison with any economy split out as the focal group.
+
+    ``facts`` and ``economies`` are tidied tables. Rows of ``focal`` get group
+    ``label``; the listed indicators are filled within ``first..last``.
+    Position 1 is the focal group, 2..5 the four income groups.
+    """
+    from panelkit.plans.panel import clean_panel
+
+    panel = clean_panel(facts, economies, focal=focal, focal_label=label)
+    order = [label] + [g for g in GROUP_ORDER if g != FOCAL_LABEL]
+    trend = indicator_trend(panel, codes or ENROLLMENT_CODES, first, last, order=order)
+    return trend.select("income_group", "indicator_code", "year", "mean", "sd", "lower", "upper", "position")

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.plans import education as edu
+from panelkit.plans import indicators as ind
 from panelkit.plans.panel import clean_panel as build_clean_panel
-from panelkit.sources.tables import load_economies, load_facts
+from panelkit.sources.tables import load_economies, load_facts, load_series
+from panelkit.vocabulary import FOCAL_CODE, FOCAL_LABEL, RECENT
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +96,136 @@ def income_share_change_histogram(spark: SparkSession, data_dir: str) -> DataFra
 def income_share_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """2019 quintile shares per group, every group and quintile listed."""
     return edu.income_share_profile(cleaned(spark, data_dir))
+
+
+def focal_trend_any_economy(spark: SparkSession, data_dir: str, focal: str = FOCAL_CODE,
+                            label: str = FOCAL_LABEL, codes: list[str] | None = None,
+                            first: int = RECENT[0], last: int = RECENT[1]) -> DataFrame:
+    """The group comparison with any economy split out; defaults give the flagship."""
+    return edu.focal_trend(load_facts(spark, data_dir), load_economies(spark, data_dir),
+                           focal, label, codes, first, last)
+
+
+def indicator_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-cell share of every indicator, 2010-2019."""
+    return ind.indicator_missing_profile(cleaned(spark, data_dir))
+
+
+def economy_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-cell share of every economy, 2010-2019."""
+    return ind.economy_missing_profile(cleaned(spark, data_dir))
+
+
+def topic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-cell share and series count per catalog topic."""
+    return ind.topic_coverage(cleaned(spark, data_dir), load_series(spark, data_dir))
+
+
+def indicator_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economies reporting each indicator per year, observed and filled."""
+    return ind.indicator_coverage_by_year(cleaned(spark, data_dir))
+
+
+def income_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economies and cleaned series per income group."""
+    return ind.income_group_counts(cleaned(spark, data_dir))
+
+
+def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First six rows of the cleaned panel in key order."""
+    return ind.panel_preview(cleaned(spark, data_dir))
+
+
+def series_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest observed value and year of every cleaned series."""
+    return ind.series_latest_values(cleaned(spark, data_dir))
+
+
+def series_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year absolute change of every filled series."""
+    return ind.series_yoy_change(cleaned(spark, data_dir))
+
+
+def series_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line trend of every cleaned series."""
+    return ind.series_linear_trend(cleaned(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten largest 2018-2019 changes per indicator."""
+    return ind.top_movers(cleaned(spark, data_dir))
+
+
+def group_trend_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group trend of filled values for every indicator, 2010-2019."""
+    return ind.group_trend_all_indicators(cleaned(spark, data_dir))
+
+
+def group_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-on-year change of each group's mean, every indicator."""
+    return ind.group_yoy_change_all(cleaned(spark, data_dir))
+
+
+def focal_gap_to_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal economy's distance from each group's mean."""
+    return ind.focal_gap_to_groups(cleaned(spark, data_dir))
+
+
+def focal_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal economy's percentile among Upper middle income peers."""
+    return ind.focal_percentile_rank(cleaned(spark, data_dir))
+
+
+def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of 2019 filled population for all groups, focal value marked."""
+    return ind.value_histogram(cleaned(spark, data_dir))
+
+
+def indicator_box_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact box-plot statistics of latest values per indicator and group."""
+    return ind.indicator_box_by_group(cleaned(spark, data_dir))
+
+
+def indicator_outliers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series outside their group's box-plot fences."""
+    return ind.indicator_outliers_by_group(cleaned(spark, data_dir))
+
+
+def approx_box_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles per indicator and group."""
+    return ind.approx_box_by_group(cleaned(spark, data_dir))
+
+
+def approx_indicator_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of latest values per indicator."""
+    return ind.approx_indicator_deciles(cleaned(spark, data_dir))
+
+
+def approx_economies_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct economies per indicator in the raw facts."""
+    return ind.approx_economies_per_indicator(load_facts(spark, data_dir))
+
+
+def indicator_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of spending and secondary enrollment per year."""
+    return ind.indicator_pair_correlation(cleaned(spark, data_dir))
+
+
+def spending_enrollment_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of enrollment on spending per year."""
+    return ind.spending_enrollment_regression(cleaned(spark, data_dir))
+
+
+def income_share_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest-to-lowest quintile share ratio per group and year."""
+    return ind.income_share_ratio(cleaned(spark, data_dir))
+
+
+def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed cells that look like unit slips."""
+    return ind.unit_slip_candidates(cleaned(spark, data_dir))
+
+
+def regression_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells filled from a pooled per-indicator trend model."""
+    return ind.regression_gap_fill(cleaned(spark, data_dir))
