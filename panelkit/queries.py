@@ -13,11 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.plans import education as edu
 from panelkit.plans import indicators as ind
+from panelkit.plans import quality, report
+from panelkit.plans import releases as rel
+from panelkit.plans.cell_store import CellStore
 from panelkit.plans.panel import clean_panel as build_clean_panel
-from panelkit.sources.tables import load_economies, load_facts, load_series
+from panelkit.session import ensure_checkpoint_dir, run_dir
+from panelkit.sources.sinks import overwrite_partitions, write_table
+from panelkit.sources.tables import load_economies, load_facts, load_releases, load_series, read_table
+from panelkit.streaming.releases import (
+    QUARANTINE_SCHEMA,
+    read_activity,
+    split_releases,
+    stream_daily_activity,
+    with_day,
+    stream_quarantine,
+    stream_upsert,
+)
+from panelkit.streaming.releases import stream_group_trend_refresh as run_trend_refresh
+from panelkit.streaming.releases import stream_missing_share as run_missing_share
 from panelkit.vocabulary import FOCAL_CODE, FOCAL_LABEL, RECENT
 
 
+def feed_files(data_dir: str) -> tuple[str, str]:
+    """The revision feed of ``data_dir`` as a stream source: folder and file glob."""
+    return data_dir.rstrip("/"), "observation_releases.parquet"
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel of ``data_dir``, as a lazy plan."""
     return build_clean_panel(load_facts(spark, data_dir), load_economies(spark, data_dir))
@@ -229,3 +250,134 @@ def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells filled from a pooled per-indicator trend model."""
     return ind.regression_gap_fill(cleaned(spark, data_dir))
+
+
+# -- jobs that store tables ---------------------------------------------------------
+
+def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the cleaned panel and store it for the analysis branches; returns the stored table."""
+    path = run_dir(spark, "clean_panel")
+    write_table(cleaned(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def fill_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-fill every cleaned series and store the filled long panel,
+    partitioned by indicator; returns the stored table."""
+    path = run_dir(spark, "fill_long_panel")
+    write_table(ind.filled_cells(cleaned(spark, data_dir)), path, ["indicator_code"])
+    return spark.read.parquet(path).select(
+        "country_code", "income_group", "indicator_code", "year", "value", "observed")
+
+
+def write_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the long panel partitioned by indicator, replacing only the
+    partitions of the indicators written; returns the stored table."""
+    path = run_dir(spark, "write_long_panel")
+    overwrite_partitions(ind.long_cells(cleaned(spark, data_dir)), path, ["indicator_code"])
+    return spark.read.parquet(path).select("country_code", "income_group", "indicator_code", "year", "value")
+
+
+def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the issue report and the failing rows apart; returns the report."""
+    root = run_dir(spark, "validate_facts")
+    facts, econ = read_table(spark, data_dir, "indicator_facts"), read_table(spark, data_dir, "economies")
+    write_table(quality.validate_facts(facts, econ), f"{root}/issues")
+    write_table(quality.failing_rows(facts, econ), f"{root}/quarantine", ["issue"])
+    return spark.read.parquet(f"{root}/issues").select("country_code", "indicator_code", "issue", "n_rows")
+
+
+# -- the revision feed ---------------------------------------------------------------
+
+def latest_release_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning release of every revised cell."""
+    return rel.latest_release_per_cell(load_releases(spark, data_dir))
+
+
+def late_release_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Releases delivered after a newer publication of the same cell."""
+    return rel.late_release_report(load_releases(spark, data_dir))
+
+
+def release_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of revisions per indicator."""
+    return rel.release_value_drift(load_facts(spark, data_dir), load_releases(spark, data_dir))
+
+
+def apply_releases_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts' cells, merge the whole feed into them in place; returns the cells."""
+    store = CellStore(spark, run_dir(spark, "apply_releases_merge")).create(
+        rel.base_cells(load_facts(spark, data_dir)))
+    store.merge(load_releases(spark, data_dir))
+    return store.cells()
+
+
+def quarantine_bad_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store usable releases as the clean feed and bad ones with their reason; returns the quarantine."""
+    root = run_dir(spark, "quarantine_bad_releases")
+    classified = rel.classify_releases(
+        load_releases(spark, data_dir), load_economies(spark, data_dir), load_series(spark, data_dir)
+    )
+    ensure_checkpoint_dir(spark)
+    usable, quarantined = split_releases(with_day(classified).checkpoint(eager=True))
+    write_table(usable, f"{root}/clean_feed", ["month"])
+    write_table(quarantined, f"{root}/quarantine", ["month"])
+    return spark.read.parquet(f"{root}/quarantine").select(
+        "release_id", "country_code", "indicator_code", "year", "reason")
+
+
+def release_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily release counts, computed by streaming the feed."""
+    root = run_dir(spark, "release_activity_daily")
+    stream_daily_activity(spark, feed_files(data_dir), f"{root}/feed",
+                          f"{root}/activity", f"{root}/_checkpoint")
+    return read_activity(spark, f"{root}/activity")
+
+
+def stream_releases_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed to the stored cells as a stream; returns the cells."""
+    root = run_dir(spark, "stream_releases_upsert")
+    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    stream_upsert(spark, feed_files(data_dir), store, f"{root}/_checkpoint")
+    return store.cells()
+
+
+def stream_release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad releases as the feed streams in; returns the quarantine table."""
+    root = run_dir(spark, "stream_release_quarantine")
+    stream_quarantine(spark, feed_files(data_dir), load_economies(spark, data_dir),
+                      load_series(spark, data_dir), f"{root}/clean_feed", f"{root}/quarantine",
+                      f"{root}/_checkpoint")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine").select(
+        "release_id", "country_code", "indicator_code", "year", "reason")
+
+
+def stream_missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-indicator missing share kept current while the feed streams in."""
+    root = run_dir(spark, "stream_missing_share")
+    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    run_missing_share(spark, feed_files(data_dir), store,
+                      load_economies(spark, data_dir), f"{root}/missing_share", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/missing_share").select(
+        "indicator_code", "n_series", "n_cells", "n_missing", "missing_percent", "batch_id")
+
+
+def stream_group_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollment trend kept current on the merged cells while the feed streams in."""
+    root = run_dir(spark, "stream_group_trend_refresh")
+    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    run_trend_refresh(spark, feed_files(data_dir), store,
+                      load_economies(spark, data_dir), f"{root}/trend", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/trend")
+
+
+# -- the report ------------------------------------------------------------------------
+
+def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five printed figures of the report."""
+    return report.report_figures(cleaned(spark, data_dir))
+
+
+def report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's printed sentences."""
+    return report.report_messages(report.report_figures(cleaned(spark, data_dir)))
