@@ -64,6 +64,11 @@ def reference_sql(name: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+# Shared views that are analyses in their own right.
+ANALYSES_AMONG_VIEWS = {"clean_panel"}
+
+
 def available() -> list[str]:
-    """Names with a reference statement that are analyses, not shared views."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in SHARED_VIEWS)
+    """Names with a reference statement that are analyses, not only building blocks."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql")
+                  if p.stem not in SHARED_VIEWS or p.stem in ANALYSES_AMONG_VIEWS)

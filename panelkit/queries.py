@@ -10,6 +10,7 @@ session's shared folder (``spark.checkpoint.dir``) and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.plans import education as edu
 from panelkit.plans import indicators as ind
@@ -381,3 +382,52 @@ def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's printed sentences."""
     return report.report_messages(report.report_figures(cleaned(spark, data_dir)))
+
+
+# Analyses of the report, each a function of the cleaned panel.
+REPORT_ANALYSES = {
+    "enrollment_missing": edu.enrollment_missing,
+    "enrollment_trend": edu.enrollment_trend,
+    "secondary_enrollment_histogram": edu.secondary_enrollment_histogram,
+    "spending_missing": edu.spending_missing,
+    "spending_share_trend": edu.spending_share_trend,
+    "spending_per_capita": edu.spending_per_capita,
+    "spending_per_capita_trend": lambda p: edu.spending_per_capita_trend(edu.spending_per_capita(p)),
+    "spending_per_capita_histogram": lambda p: edu.spending_per_capita_histogram(edu.spending_per_capita(p)),
+    "child_employment_missing": edu.child_employment_missing,
+    "child_employment_box": edu.child_employment_box,
+    "child_employment_outliers": edu.child_employment_outliers,
+    "income_share_missing": edu.income_share_missing,
+    "income_share_max_change": edu.income_share_max_change,
+    "income_share_change_histogram": edu.income_share_change_histogram,
+    "income_share_profile": edu.income_share_profile,
+    "panel_preview": ind.panel_preview,
+    "report_figures": report.report_figures,
+    "report_messages": lambda p: report.report_messages(report.report_figures(p)),
+}
+
+
+def run_report(spark: SparkSession, facts: DataFrame, economies: DataFrame, root: str) -> DataFrame:
+    """Clean once, store the cleaned panel, then run every analysis of the report
+    on the stored panel, each result stored as its own table under ``root``.
+
+    Returns one row per stored table: ``analysis, path, n_rows``.
+    """
+    write_table(build_clean_panel(facts, economies), f"{root}/clean_panel")
+    panel = spark.read.parquet(f"{root}/clean_panel")
+    stored = [("clean_panel", f"{root}/clean_panel")]
+    for name, analysis in REPORT_ANALYSES.items():
+        write_table(analysis(panel), f"{root}/{name}")
+        stored.append((name, f"{root}/{name}"))
+    index = None
+    for name, path in stored:
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("analysis"), F.lit(path).alias("path"), "n_rows")
+        index = part if index is None else index.unionByName(part)
+    return index
+
+
+def education_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole report: clean once, then every analysis, each stored as a table."""
+    return run_report(spark, load_facts(spark, data_dir), load_economies(spark, data_dir),
+                      run_dir(spark, "education_report_run"))
