@@ -16,9 +16,10 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-# Statements that other statements read as if they were views.
+# Statements that exist only for other statements to read as views.
 SHARED_VIEWS = [
     "clean_panel",
+    "long_decade",
     "filled_decade",
     "filled_recent",
     "latest_recent",
@@ -39,7 +40,9 @@ def statement(name: str) -> str:
 
 
 def _needs(text: str) -> list[str]:
-    return [v for v in SHARED_VIEWS if (SQL_DIR / f"{v}.sql").exists() and re.search(rf"\b{v}\b", text)]
+    """Statements named in ``text``; any statement can be read as a view by another."""
+    names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return [v for v in names if re.search(rf"\b{v}\b", text)]
 
 
 def reference_sql(name: str) -> str:

@@ -36,26 +36,35 @@ def normalise(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in r) for r in rows)
 
 
+def _loose_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            out.append(float(f"{v:.3g}"))
+        else:
+            out.append(str(v))
+    return tuple((x is None, str(type(x)), x) for x in out)
+
+
 def assert_same(df, data_dir: str, sql: str, places: int = 6, rel: float | None = None) -> None:
-    """Same columns, and the same multiset of rows with doubles rounded to ``places``."""
+    """Same columns, and the same multiset of rows with doubles rounded to
+    ``places``; with ``rel``, doubles may instead differ by that relative error."""
     cols, ref = duckdb_rows(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
     a, b = normalise(got, places), normalise(ref, places)
-    if a != b and rel is not None:
-        assert len(got) == len(ref)
-        sa = sorted(got, key=lambda r: tuple(str(x) for x in r[:3]))
-        sb = sorted(ref, key=lambda r: tuple(str(x) for x in r[:3]))
-        for x, y in zip(sa, sb):
+    if a == b:
+        return
+    if rel is not None and len(got) == len(ref):
+        for x, y in zip(sorted(got, key=_loose_key), sorted(ref, key=_loose_key)):
             for u, v in zip(x, y):
                 if isinstance(u, float) and isinstance(v, float):
                     assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
                 else:
-                    assert u == v, (x, y)
+                    assert _norm(u, places) == _norm(v, places), (x, y)
         return
-    missing = b - a
-    extra = a - b
-    assert not missing and not extra, (
+    missing, extra = b - a, a - b
+    raise AssertionError(
         f"{len(got)} vs {len(ref)} rows; only in reference: {list(missing.items())[:5]}; "
         f"only in result: {list(extra.items())[:5]}"
     )
