@@ -20,6 +20,18 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _names(cols) -> list[str] | None:
+    """Quoted SQL names when every input is a column name, else None.
+
+    Expressions over many named columns are built as SQL text and parsed once
+    by Spark, instead of one driver-to-JVM call per node.
+    """
+    cols = list(cols)
+    if cols and all(isinstance(c, str) for c in cols):
+        return [f"`{c}`" for c in cols]
+    return None
+
+
 def period_of(name: str) -> int:
     """Year encoded in a period column name (``x2015`` -> 2015)."""
     digits = re.sub(r"\D", "", name)
@@ -36,25 +48,33 @@ def period_from_name(col) -> Column:
 
 def row_null_count(cols) -> Column:
     """Number of missing cells among ``cols``."""
+    names = _names(cols)
+    if names:
+        return F.expr(" + ".join(f"CAST({n} IS NULL AS INT)" for n in names))
     return reduce(lambda a, b: a + b, [c.isNull().cast("int") for c in _cols(cols)])
 
 
 def any_present(cols) -> Column:
     """True where at least one of ``cols`` holds a value."""
+    names = _names(cols)
+    if names:
+        return F.expr(f"coalesce({', '.join(names)}) IS NOT NULL")
     return F.coalesce(*_cols(cols)).isNotNull()
 
 
 def latest_value(cols) -> Column:
     """Most recent non-missing value among period columns given oldest first."""
+    names = _names(cols)
+    if names:
+        return F.expr(f"coalesce({', '.join(reversed(names))})")
     return F.coalesce(*reversed(_cols(cols)))
 
 
 def latest_period(cols) -> Column:
     """Period of ``latest_value``: the latest year whose cell is present."""
     names = list(cols)
-    return F.coalesce(
-        *[F.when(F.col(c).isNotNull(), F.lit(period_of(c))) for c in reversed(names)]
-    )
+    cases = " ".join(f"WHEN `{c}` IS NOT NULL THEN {period_of(c)}" for c in reversed(names))
+    return F.expr(f"CASE {cases} END")
 
 
 def fill_down_up(cols) -> list[Column]:
@@ -64,17 +84,19 @@ def fill_down_up(cols) -> list[Column]:
     present cells are unchanged and an all-missing row stays missing. Returns
     one Column per input column, in order.
     """
+    names = _names(cols)
+    if names:
+        return [F.expr(f"coalesce({', '.join([n] + names[:i][::-1] + names[i + 1:])})")
+                for i, n in enumerate(names)]
     cs = _cols(cols)
-    out = []
-    for i, c in enumerate(cs):
-        earlier = list(reversed(cs[:i]))
-        later = cs[i + 1:]
-        out.append(F.coalesce(c, *earlier, *later))
-    return out
+    return [F.coalesce(c, *reversed(cs[:i]), *cs[i + 1:]) for i, c in enumerate(cs)]
 
 
 def abs_changes(cols) -> list[Column]:
     """Absolute change of each period from the one before it (one fewer column)."""
+    names = _names(cols)
+    if names:
+        return [F.expr(f"abs({names[i]} - {names[i - 1]})") for i in range(1, len(names))]
     cs = _cols(cols)
     return [F.abs(cs[i] - cs[i - 1]) for i in range(1, len(cs))]
 
@@ -88,22 +110,14 @@ def line_moments(cols) -> dict[str, Column]:
     """
     names = list(cols)
     years = [float(period_of(c)) for c in names]
-    present = [F.col(c).isNotNull() for c in names]
-    n = reduce(lambda a, b: a + b, [p.cast("long") for p in present])
-    sum_t = reduce(lambda a, b: a + b,
-                   [F.when(p, F.lit(t)).otherwise(F.lit(0.0)) for p, t in zip(present, years)])
-    sum_y = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in names])
-    mean_t = sum_t / n
-    mean_y = sum_y / n
-    sxy = reduce(lambda a, b: a + b, [
-        F.when(p, (F.lit(t) - mean_t) * (F.col(c) - mean_y)).otherwise(F.lit(0.0))
-        for p, t, c in zip(present, years, names)
-    ])
-    sxx = reduce(lambda a, b: a + b, [
-        F.when(p, (F.lit(t) - mean_t) * (F.lit(t) - mean_t)).otherwise(F.lit(0.0))
-        for p, t in zip(present, years)
-    ])
-    return {"n": n, "mean_t": mean_t, "mean_y": mean_y, "sxx": sxx, "sxy": sxy}
+    n = " + ".join(f"CAST(`{c}` IS NOT NULL AS BIGINT)" for c in names)
+    sum_t = " + ".join(f"IF(`{c}` IS NULL, 0D, {t}D)" for c, t in zip(names, years))
+    sum_y = " + ".join(f"coalesce(`{c}`, 0D)" for c in names)
+    mean_t, mean_y = f"(({sum_t}) / ({n}))", f"(({sum_y}) / ({n}))"
+    sxy = " + ".join(f"IF(`{c}` IS NULL, 0D, ({t}D - {mean_t}) * (`{c}` - {mean_y}))" for c, t in zip(names, years))
+    sxx = " + ".join(f"IF(`{c}` IS NULL, 0D, ({t}D - {mean_t}) * ({t}D - {mean_t}))" for c, t in zip(names, years))
+    return {"n": F.expr(n), "mean_t": F.expr(mean_t), "mean_y": F.expr(mean_y),
+            "sxx": F.expr(sxx), "sxy": F.expr(sxy)}
 
 
 def line_fit(cols) -> tuple[Column, Column, Column]:

@@ -6,9 +6,9 @@ mergeable sketch (``percentile_approx``) first brackets each wanted order
 statistic between two values, exact counts below the bracket are taken as
 ordinary partial aggregates, and only the few values inside a bracket are
 sorted to read off the exact order statistic. A bracket holds about
-``2 * margin`` of its group, and small groups are sorted whole. If a bracket
-ever misses its rank, that target falls back to its whole group, so the result
-is always exact.
+``2 * margin`` of its group. Groups proven small by a count use Spark's exact
+``percentile`` instead. If a bracket ever misses its rank, that target falls
+back to its whole group, so the result is always exact.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import ensure_checkpoint_dir
+
 # A value within this many bin widths above a bin's lower edge still belongs to
 # the bin below it.
 EDGE_TOLERANCE = 1e-8
@@ -37,47 +39,84 @@ def histogram(df: DataFrame, value: str, width: float) -> DataFrame:
     also holds its left edge, and a value within ``EDGE_TOLERANCE`` widths above
     a lower edge goes to the bin below. Missing and infinite values are left out.
     Columns: ``bin, bin_center, bin_lower, bin_upper, n``.
+
+    Values are counted per raw bin as a partial aggregate; the few values that
+    sit on the lowest bin's left edge (raw bin one below it) are added to it
+    afterwards, on the aggregated counts.
     """
     w = float(width)
     if not w > 0:
         raise ValueError("bin width must be positive")
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(finite("_v"))
     raw_bin = F.ceil(F.col("_v") / F.lit(w) - F.lit(0.5) - F.lit(EDGE_TOLERANCE))
+    counts = vals.groupBy(raw_bin.alias("_rb")).agg(F.count(F.lit(1)).alias("_n"))
     bounds = vals.agg(
         F.floor(F.min("_v") / F.lit(w) + F.lit(0.5)).alias("kmin"),
         F.ceil(F.max("_v") / F.lit(w) - F.lit(0.5) - F.lit(EDGE_TOLERANCE)).alias("kmax"),
-    ).select("kmin", F.greatest("kmin", "kmax").alias("kmax"))
-    lowest = bounds.select("kmin").scalar()
-    counts = vals.select(F.greatest(raw_bin, lowest).alias("bin")).groupBy("bin").agg(
-        F.count(F.lit(1)).alias("n"))
+    ).select("kmin", F.greatest("kmin", "kmax").alias("kmax")).filter(F.col("kmin").isNotNull())
     chunk = F.lit(BIN_CHUNK)
     chunks = bounds.select(
         "kmin", "kmax",
         F.explode(F.sequence(F.floor(F.col("kmin") / chunk), F.floor(F.col("kmax") / chunk))).alias("_chunk"),
     ).repartition("_chunk")
-    bins = chunks.select(F.explode(F.sequence(
+    bins = chunks.select("kmin", F.explode(F.sequence(
         F.greatest(F.col("kmin"), F.col("_chunk") * chunk),
         F.least(F.col("kmax"), F.col("_chunk") * chunk + chunk - 1),
-    )).alias("bin"))
-    return bins.join(counts, "bin", "left").select(
+    )).alias("bin")).withColumn("_edge", F.when(F.col("bin") == F.col("kmin"), F.col("kmin") - 1))
+    edge = counts.select(F.col("_rb").alias("_edge"), F.col("_n").alias("_edge_n"))
+    joined = bins.join(counts, bins["bin"] == counts["_rb"], "left").join(edge, "_edge", "left")
+    return joined.select(
         F.col("bin").cast("long").alias("bin"),
         (F.col("bin") * F.lit(w)).alias("bin_center"),
         ((F.col("bin") - F.lit(0.5)) * F.lit(w)).alias("bin_lower"),
         ((F.col("bin") + F.lit(0.5)) * F.lit(w)).alias("bin_upper"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        (F.coalesce(F.col("_n"), F.lit(0)) + F.coalesce(F.col("_edge_n"), F.lit(0))).cast("long").alias("n"),
     )
 
 
+def stored_values(df: DataFrame, value: str) -> DataFrame:
+    """Rows of ``df`` with a value, checkpointed to ``spark.checkpoint.dir``.
+
+    The quantile and box computations read their values several times; storing
+    them once runs the upstream plan a single time and keeps the later plans small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.filter(F.col(value).isNotNull()).checkpoint(eager=True)
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
                     names: list[str] | None = None, accuracy: int = 100_000,
-                    margin: float = 2e-4, whole_below: int = 100_000) -> DataFrame:
+                    margin: float = 2e-4, whole_below: int = 100_000, stored: bool = False) -> DataFrame:
     """Quantiles interpolated linearly between order statistics (Hyndman-Fan
     type 7: position ``(n - 1) * p``, 0-based), exact, per group.
 
-    Returns ``keys``, ``n`` and one column per probability (``names``).
+    The values are stored first (unless ``stored``) and the largest group is
+    counted on them. If no group exceeds ``whole_below`` values, Spark's exact
+    ``percentile`` runs in one aggregation, its memory per group bounded by
+    that size. Otherwise groups up to that size still use it, and larger groups
+    take the bracketed path, which never holds a whole group in one task.
+    Returns ``keys``, ``n`` and one column per probability.
     """
     names = names or [f"q{i}" for i in range(len(probs))]
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    data = df if stored else stored_values(df, value)
+    vals = data.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    pct = F.percentile("_v", [float(p) for p in probs]).alias("_q")
+    picks = [F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
+    largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= whole_below:
+        return vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pct).select(*keys, "n", *picks)
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    small_keys = sizes.filter(F.col("n") <= whole_below).select(*keys)
+    big_keys = sizes.filter(F.col("n") > whole_below).select(*keys)
+    small = vals.join(small_keys, keys, "left_semi").groupBy(*keys).agg(pct).select(*keys, *picks)
+    big = _bracketed_quantiles(vals.join(big_keys, keys, "left_semi"), keys, probs, names, accuracy, margin)
+    return sizes.join(small.unionByName(big), keys, "left")
+
+
+def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], names: list[str],
+                         accuracy: int, margin: float) -> DataFrame:
+    """Exact type-7 quantiles of large groups of ``vals`` (``keys``, ``_v``)
+    from sketch brackets; see the module notes."""
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]
     stats = vals.groupBy(*keys).agg(
@@ -87,39 +126,28 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     k = len(probs)
     # One target per (group, probability): the two order statistics around
     # position (n - 1) * p and the bracket that should hold both.
-    targets = stats.select(
-        *keys, "_n",
-        F.inline(F.array(*[
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.lit(float(p)).alias("_p"),
-                F.col("_ap")[i].alias("_lo"),
-                F.col("_ap")[k + i].alias("_hi"),
-            ) for i, p in enumerate(probs)
-        ])),
-    ).withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("_p")) \
-     .withColumn("_j", F.floor("_h")) \
-     .withColumn("_j1", F.least(F.col("_j") + 1, F.col("_n") - 1)) \
-     .withColumn("_whole", F.col("_n") <= F.lit(whole_below))
+    structs = ", ".join(
+        f"struct({i} AS _i, CAST({float(p)!r} AS DOUBLE) AS _p, _ap[{i}] AS _lo, _ap[{k + i}] AS _hi)"
+        for i, p in enumerate(probs))
+    targets = stats.selectExpr(*[f"`{c}`" for c in keys], "_n", f"inline(array({structs}))").selectExpr(
+        "*", "CAST(_n - 1 AS DOUBLE) * _p AS _h").selectExpr(
+        "*", "floor(_h) AS _j").selectExpr("*", "least(_j + 1, _n - 1) AS _j1")
     # Exact counts below and inside each bracket, as partial aggregates.
     counted = (
-        vals.join(targets.filter(~F.col("_whole")).select(*keys, "_i", "_lo", "_hi"), keys)
+        vals.join(targets.select(*keys, "_i", "_lo", "_hi"), keys)
         .groupBy(*keys, "_i")
         .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
              F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"))
     )
     checked = targets.join(counted, keys + ["_i"], "left").withColumn(
-        "_ok",
-        ~F.col("_whole")
-        & (F.col("_below") <= F.col("_j"))
-        & (F.col("_j1") < F.col("_below") + F.col("_inside")),
+        "_ok", (F.col("_below") <= F.col("_j")) & (F.col("_j1") < F.col("_below") + F.col("_inside")),
     ).select(
         *keys, "_i", "_h", "_j", "_j1",
         F.when(F.col("_ok"), F.col("_lo")).alias("_lo"),
         F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
         F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    # Sort only the bracketed values (or the whole group where there is no bracket).
+    # Sort only the bracketed values (the whole group if its bracket missed).
     inside = vals.join(checked, keys).filter(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
         & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
@@ -132,9 +160,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         F.max(F.when(F.col("_rank") == F.col("_j"), F.col("_v"))).alias("_vj"),
         F.max(F.when(F.col("_rank") == F.col("_j1"), F.col("_v"))).alias("_vj1"),
     ).withColumn("_q", F.col("_vj") + (F.col("_h") - F.col("_j")) * (F.col("_vj1") - F.col("_vj")))
-    wide = picked.groupBy(*keys).agg(
+    return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
-    return stats.select(*keys, F.col("_n").alias("n")).join(wide, keys, "left")
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
@@ -159,9 +186,9 @@ def box_fences(quartiles: DataFrame) -> DataFrame:
     })
 
 
-def box_quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+def box_quartiles(df: DataFrame, keys: list[str], value: str, stored: bool = False) -> DataFrame:
     """Exact quartiles and fences per group: ``keys, n, q1, median, q3, lower_fence, upper_fence``."""
-    q = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], stored=stored)
     return box_fences(q)
 
 
@@ -172,11 +199,12 @@ def box_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     value)`` and ``greatest(q3, largest inside value)``. Columns: ``keys, n,
     whisker_low, q1, median, q3, whisker_high, n_outliers``.
     """
-    q = box_quartiles(df, keys, value)
+    data = stored_values(df.select(*keys, value), value)
+    q = box_quartiles(data, keys, value, stored=True)
     v = F.col(value)
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
     extremes = (
-        df.filter(v.isNotNull()).select(*keys, value)
+        data
         .join(q.select(*keys, "lower_fence", "upper_fence"), keys)
         .groupBy(*keys)
         .agg(F.min(F.when(inside, v)).alias("_min_in"), F.max(F.when(inside, v)).alias("_max_in"),
@@ -194,7 +222,8 @@ def box_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 def box_outliers(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """The rows of ``df`` strictly outside their group's fences, with the group's
     quartiles and fences attached."""
-    q = box_quartiles(df, keys, value).select(*keys, "q1", "q3", "lower_fence", "upper_fence")
+    data = stored_values(df, value)
+    q = box_quartiles(data, keys, value, stored=True).select(*keys, "q1", "q3", "lower_fence", "upper_fence")
     v = F.col(value)
-    return df.filter(v.isNotNull()).join(q, keys).filter(
+    return data.join(q, keys).filter(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence")))

@@ -68,13 +68,13 @@ def unpivot_periods(df: DataFrame, ids: list[str], period_cols: list[str],
     """
     structs = []
     for c in period_cols:
-        fields = [F.lit(period_of(c)).alias(period), F.col(c).alias(value)]
+        fields = [f"{period_of(c)} AS `{period}`", f"`{c}` AS `{value}`"]
         if observed:
-            fields.append(F.col(f"_obs_{c}").alias(observed))
-        structs.append(F.struct(*fields))
-    return df.select(*ids, F.inline(F.array(*structs)))
+            fields.append(f"`_obs_{c}` AS `{observed}`")
+        structs.append(f"struct({', '.join(fields)})")
+    return df.selectExpr(*[f"`{i}`" for i in ids], f"inline(array({', '.join(structs)}))")
 
 
 def with_observed(df: DataFrame, period_cols: list[str]) -> DataFrame:
     """Remember which period cells were present, before they are filled."""
-    return df.withColumns({f"_obs_{c}": F.col(c).isNotNull() for c in period_cols})
+    return df.selectExpr("*", *[f"`{c}` IS NOT NULL AS `_obs_{c}`" for c in period_cols])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.labels import label_codes
 from panelkit.functions.row import latest_value, percent_of
 from panelkit.operators.aggregate import missing_cell_percent, with_band
-from panelkit.operators.distribution import box_outliers, box_summary, histogram
+from panelkit.operators.distribution import box_outliers, box_summary, histogram, stored_values
 from panelkit.operators.joins import complete_categories, focal_value
 from panelkit.operators.window import lag_abs_change
 from panelkit.plans.panel import filled_long, filled_wide, group_trend
@@ -97,7 +97,7 @@ def secondary_enrollment_histogram(panel: DataFrame, year: int = RECENT[1],
     """Bins of filled secondary enrollment in one year for the focal economy and
     its peers, with the focal value on every row."""
     long = filled_long(_rows(panel, [SECONDARY_ENROLLMENT_CODE]), *RECENT)
-    vals = long.filter((F.col("year") == year) & F.col("income_group").isin(list(groups)))
+    vals = stored_values(long.filter((F.col("year") == year) & F.col("income_group").isin(list(groups))), "value")
     focal = focal_value(vals.filter(F.col("income_group") == FOCAL_LABEL), "value",
                         "focal secondary enrollment")
     return _with_marker(histogram(vals, "value", width), focal)
@@ -122,15 +122,9 @@ def spending_per_capita(panel: DataFrame, first: int = DECADE[0], last: int = DE
     s = spend.select("country_code", "income_group", *[F.col(c).alias(f"s_{c}") for c in period])
     g = gdp.select("country_code", *[F.col(c).alias(f"g_{c}") for c in period])
     pairs = s.join(g, "country_code")
-    structs = [
-        F.struct(
-            F.lit(int(c[1:])).alias("year"),
-            F.col(f"s_{c}").alias("gdp_percent"),
-            F.col(f"g_{c}").alias("gdp_per_capita"),
-        )
-        for c in period
-    ]
-    return pairs.select("country_code", "income_group", F.inline(F.array(*structs))).select(
+    structs = ", ".join(f"struct({int(c[1:])} AS year, `s_{c}` AS gdp_percent, `g_{c}` AS gdp_per_capita)"
+                        for c in period)
+    return pairs.selectExpr("country_code", "income_group", f"inline(array({structs}))").select(
         "country_code", "year", "income_group", "gdp_percent", "gdp_per_capita",
         percent_of("gdp_percent", "gdp_per_capita").alias("gdp_spent_per_capita"),
     )
@@ -147,7 +141,8 @@ def spending_per_capita_histogram(per_capita: DataFrame, year: int = DECADE[1],
                                   width: float = 200.0) -> DataFrame:
     """Bins of spending per capita in one year for the focal economy and the
     High income group, marked with the focal economy's spending per capita."""
-    vals = per_capita.filter((F.col("year") == year) & F.col("income_group").isin(list(groups)))
+    vals = stored_values(per_capita.filter((F.col("year") == year) & F.col("income_group").isin(list(groups))),
+                         "gdp_spent_per_capita")
     focal = focal_value(vals.filter(F.col("income_group") == FOCAL_LABEL), "gdp_spent_per_capita",
                         "focal spending per capita")
     return _with_marker(histogram(vals, "gdp_spent_per_capita", width), focal)
@@ -195,7 +190,7 @@ def income_share_max_change(panel: DataFrame) -> DataFrame:
 
 def income_share_change_histogram(panel: DataFrame, width: float = 0.025) -> DataFrame:
     """Bins of the group-level year-on-year changes of mean quintile share."""
-    return histogram(income_share_group_changes(panel), "abs_change", width)
+    return histogram(stored_values(income_share_group_changes(panel), "abs_change"), "abs_change", width)
 
 
 def income_share_profile(panel: DataFrame, year: int = DECADE[1]) -> DataFrame:

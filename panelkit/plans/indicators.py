@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.row import (
-    abs_changes,
     any_present,
     latest_period,
     latest_value,
@@ -25,7 +24,7 @@ from panelkit.functions.row import (
     row_null_count,
 )
 from panelkit.operators.aggregate import group_mean_sd, missing_cell_percent, share_percent
-from panelkit.operators.distribution import approx_quantiles, box_outliers, box_summary, histogram
+from panelkit.operators.distribution import approx_quantiles, box_outliers, box_summary, histogram, stored_values
 from panelkit.operators.joins import categories, focal_value
 from panelkit.operators.window import lag_abs_change
 from panelkit.plans.panel import SERIES_IDS, filled_long, filled_wide, group_trend, long_panel
@@ -151,13 +150,11 @@ def series_latest_values(panel: DataFrame) -> DataFrame:
 def series_yoy_change(panel: DataFrame) -> DataFrame:
     """Absolute change from the year before of every gap-filled series, 2011-2019."""
     rows = filled_wide(panel, *DECADE)
-    changes = abs_changes(DECADE_COLUMNS)
-    structs = [
-        F.struct(F.lit(DECADE[0] + i).alias("year"), F.col(DECADE_COLUMNS[i]).alias("value"),
-                 changes[i - 1].alias("abs_change"))
-        for i in range(1, len(DECADE_COLUMNS))
-    ]
-    return rows.select(*SERIES_IDS, F.inline(F.array(*structs)))
+    cols = DECADE_COLUMNS
+    structs = ", ".join(
+        f"struct({DECADE[0] + i} AS year, `{cols[i]}` AS value, abs(`{cols[i]}` - `{cols[i - 1]}`) AS abs_change)"
+        for i in range(1, len(cols)))
+    return rows.selectExpr(*SERIES_IDS, f"inline(array({structs}))")
 
 
 def series_linear_trend(panel: DataFrame) -> DataFrame:
@@ -237,8 +234,8 @@ def value_histogram(panel: DataFrame, indicator: str = POPULATION_CODE, year: in
     """Bins of one indicator's filled values in one year for chosen groups, with
     the focal economy's value as a marker on every row."""
     groups = groups or GROUP_ORDER
-    vals = filled_long(panel.filter(F.col("indicator_code") == indicator), *DECADE).filter(
-        (F.col("year") == year) & F.col("income_group").isin(groups))
+    vals = stored_values(filled_long(panel.filter(F.col("indicator_code") == indicator), *DECADE).filter(
+        (F.col("year") == year) & F.col("income_group").isin(groups)), "value")
     focal = focal_value(vals.filter(F.col("income_group") == FOCAL_LABEL), "value", "focal value")
     return histogram(vals, "value", width).withColumn("focal_value", focal)
 
@@ -315,9 +312,8 @@ def indicator_pairs(panel: DataFrame, x_code: str, y_code: str, first: int = DEC
         "country_code", "income_group", *[F.col(c).alias(f"x_{c}") for c in period])
     ys = filled_wide(panel.filter(F.col("indicator_code") == y_code), first, last).select(
         "country_code", *[F.col(c).alias(f"y_{c}") for c in period])
-    structs = [F.struct(F.lit(int(c[1:])).alias("year"), F.col(f"x_{c}").alias("x"),
-                        F.col(f"y_{c}").alias("y")) for c in period]
-    return xs.join(ys, "country_code").select("country_code", "income_group", F.inline(F.array(*structs)))
+    structs = ", ".join(f"struct({int(c[1:])} AS year, `x_{c}` AS x, `y_{c}` AS y)" for c in period)
+    return xs.join(ys, "country_code").selectExpr("country_code", "income_group", f"inline(array({structs}))")
 
 
 def indicator_pair_correlation(panel: DataFrame, a: str = SPENDING_CODE,

@@ -106,13 +106,14 @@ def tidy(df: DataFrame) -> DataFrame:
     """Apply the text and NaN rules to every string and double column."""
     exprs = []
     for field in df.schema.fields:
+        name = f"`{field.name}`"
         if isinstance(field.dataType, T.StringType):
-            exprs.append(tidy_text(F.col(field.name)).alias(field.name))
+            exprs.append(f"nullif(trim({name}), '') AS {name}")
         elif isinstance(field.dataType, T.DoubleType):
-            exprs.append(nan_to_null(F.col(field.name)).alias(field.name))
+            exprs.append(f"nanvl({name}, CAST(NULL AS DOUBLE)) AS {name}")
         else:
-            exprs.append(F.col(field.name))
-    return df.select(*exprs)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
