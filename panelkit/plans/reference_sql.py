@@ -19,6 +19,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Statements that exist only for other statements to read as views.
 SHARED_VIEWS = [
     "clean_panel",
+    "decade_columns",
     "long_decade",
     "filled_decade",
     "filled_recent",
@@ -68,7 +69,7 @@ def reference_sql(name: str) -> str:
 
 
 # Shared views that are analyses in their own right.
-ANALYSES_AMONG_VIEWS = {"clean_panel"}
+ANALYSES_AMONG_VIEWS = {"clean_panel", "decade_columns"}
 
 
 def available() -> list[str]:
