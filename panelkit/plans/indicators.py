@@ -25,7 +25,7 @@ from panelkit.functions.row import (
 )
 from panelkit.operators.aggregate import group_mean_sd, missing_cell_percent, share_percent
 from panelkit.operators.distribution import approx_quantiles, box_outliers, box_summary, histogram, stored_values
-from panelkit.operators.joins import categories, focal_value
+from panelkit.operators.joins import categories
 from panelkit.operators.window import lag_abs_change
 from panelkit.plans.panel import SERIES_IDS, filled_long, filled_wide, group_trend, long_panel
 from panelkit.vocabulary import (
@@ -232,11 +232,12 @@ def focal_percentile_rank(panel: DataFrame, peer_group: str = "Upper middle inco
 def value_histogram(panel: DataFrame, indicator: str = POPULATION_CODE, year: int = DECADE[1],
                     width: float = 1_000_000.0, groups: list[str] | None = None) -> DataFrame:
     """Bins of one indicator's filled values in one year for chosen groups, with
-    the focal economy's value as a marker on every row."""
+    the focal economy's value as a marker on every row (the mean of its rows if
+    it has several, NULL if none)."""
     groups = groups or GROUP_ORDER
     vals = stored_values(filled_long(panel.filter(F.col("indicator_code") == indicator), *DECADE).filter(
         (F.col("year") == year) & F.col("income_group").isin(groups)), "value")
-    focal = focal_value(vals.filter(F.col("income_group") == FOCAL_LABEL), "value", "focal value")
+    focal = vals.filter(F.col("income_group") == FOCAL_LABEL).agg(F.avg("value")).scalar()
     return histogram(vals, "value", width).withColumn("focal_value", focal)
 
 

@@ -12,6 +12,6 @@ WITH v AS (
 )
 SELECT bins.bin AS bin, bins.bin * 1000000.0 AS bin_center, (bins.bin - 0.5) * 1000000.0 AS bin_lower,
        (bins.bin + 0.5) * 1000000.0 AS bin_upper, CAST(count(k.bin) AS BIGINT) AS n,
-       (SELECT max(value) FROM v WHERE income_group = 'Brazil') AS focal_value
+       (SELECT avg(value) FROM v WHERE income_group = 'Brazil') AS focal_value
 FROM bins LEFT JOIN k ON bins.bin = k.bin
 GROUP BY bins.bin
