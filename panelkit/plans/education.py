@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.labels import label_codes
+from panelkit.functions.labels import category_position, label_codes
 from panelkit.functions.row import latest_value, percent_of
 from panelkit.operators.aggregate import missing_cell_percent, with_band
 from panelkit.operators.distribution import box_outliers, box_summary, histogram, stored_values
@@ -227,6 +227,7 @@ __all__ = [
     "income_share_max_change",
     "income_share_missing",
     "income_share_profile",
+    "population_weighted_enrollment_trend",
     "indicator_trend",
     "secondary_enrollment_histogram",
     "spending_missing",
@@ -252,3 +253,30 @@ def focal_trend(facts: DataFrame, economies: DataFrame, focal: str, label: str,
     order = [label] + [g for g in GROUP_ORDER if g != FOCAL_LABEL]
     trend = indicator_trend(panel, codes or ENROLLMENT_CODES, first, last, order=order)
     return trend.select("income_group", "indicator_code", "year", "mean", "sd", "lower", "upper", "position")
+
+
+def population_weighted_enrollment_trend(panel: DataFrame, codes: list[str] | None = None,
+                                         first: int = RECENT[0], last: int = RECENT[1]) -> DataFrame:
+    """Enrollment per income group, level and year weighted by population.
+
+    Enrollment and population are each gap-filled within ``first..last``; an
+    economy's population in a year is the mean of its filled population rows.
+    Every enrollment value with a population contributes ``value * population``;
+    ``n`` counts them. The join is keyed by economy and year, and the group sums
+    are partial aggregates.
+    """
+    from panelkit.vocabulary import POPULATION_CODE
+
+    enrollment = filled_long(_rows(panel, codes or ENROLLMENT_CODES), first, last)
+    population = filled_long(_rows(panel, [POPULATION_CODE]), first, last).groupBy("country_code", "year").agg(
+        F.avg("value").alias("_pop"))
+    pairs = enrollment.join(population, ["country_code", "year"]).filter(F.col("_pop") > 0)
+    out = pairs.groupBy("income_group", "indicator_code", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(F.col("value") * F.col("_pop")) / F.sum("_pop")).alias("weighted_mean"),
+        F.sum("_pop").alias("population"),
+    )
+    return out.select(
+        "income_group", "indicator_code", label_codes("indicator_code", ENROLLMENT_LABELS).alias("label"),
+        "year", "n", "weighted_mean", "population",
+        category_position("income_group", GROUP_ORDER).alias("position"))

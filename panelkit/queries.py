@@ -431,3 +431,13 @@ def education_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report: clean once, then every analysis, each stored as a table."""
     return run_report(spark, load_facts(spark, data_dir), load_economies(spark, data_dir),
                       run_dir(spark, "education_report_run"))
+
+
+def population_weighted_enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment per group, level and year weighted by population."""
+    return edu.population_weighted_enrollment_trend(cleaned(spark, data_dir))
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct releases, resent copies and late releases per delivery file."""
+    return rel.delivery_summary(load_releases(spark, data_dir))
