@@ -32,6 +32,8 @@ from panelkit.vocabulary import (
     DECADE,
     FOCAL_LABEL,
     GROUP_ORDER,
+    HIGHEST_SHARE_CODE,
+    LOWEST_SHARE_CODE,
     POPULATION_CODE,
     RECENT,
     SECONDARY_ENROLLMENT_CODE,
@@ -336,7 +338,7 @@ def spending_enrollment_regression(panel: DataFrame, x_code: str = SPENDING_CODE
     ).filter(F.col("n_pairs") >= 2)
 
 
-def income_share_ratio(panel: DataFrame, high: str = "SI.DST.05TH.20", low: str = "SI.DST.FRST.20") -> DataFrame:
+def income_share_ratio(panel: DataFrame, high: str = HIGHEST_SHARE_CODE, low: str = LOWEST_SHARE_CODE) -> DataFrame:
     """Highest-to-lowest quintile share ratio per economy and year, summarised
     per group and year (ratio NULL where the lowest share is 0)."""
     pairs = indicator_pairs(panel, high, low)

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.labels import number_text
+from panelkit.functions.row import row_null_count
+from panelkit.operators.aggregate import share_percent
 from panelkit.plans import education as edu
+from panelkit.vocabulary import (
+    CHILD_EMPLOYMENT_CODE,
+    DECADE,
+    ENROLLMENT_CODES,
+    INCOME_SHARE_CODES,
+    RECENT,
+    SPENDING_CODE,
+    year_columns,
+)
 
 # Figure name, what it measures, and whether it is a percentage.
 FIGURES = [
@@ -18,24 +29,44 @@ FIGURES = [
 ]
 
 
+# The four missing shares: figure, series and years, as in the single analyses.
+MISSING_FIGURES = [
+    ("enrollment_missing", ENROLLMENT_CODES, RECENT),
+    ("spending_missing", [SPENDING_CODE], DECADE),
+    ("child_employment_missing", [CHILD_EMPLOYMENT_CODE], DECADE),
+    ("income_share_missing", INCOME_SHARE_CODES, DECADE),
+]
+
+
+def missing_figures(panel: DataFrame) -> DataFrame:
+    """The four missing shares in one pass over the panel: ``figure, value``.
+
+    Each share is a pair of conditional sums (its series' cells and missing
+    cells), so one partial aggregate per task serves all four; the values equal
+    those of ``education.cells_missing`` for the same series and years.
+    """
+    code = F.col("indicator_code")
+    sums = []
+    for name, codes, years in MISSING_FIGURES:
+        cols = year_columns(*years)
+        mine = code.isin(codes)
+        sums.append(F.sum(F.when(mine, F.lit(len(cols)))).alias(f"{name}__cells"))
+        sums.append(F.sum(F.when(mine, row_null_count(cols))).alias(f"{name}__missing"))
+    codes = sorted({c for _, cs, _ in MISSING_FIGURES for c in cs})
+    totals = panel.filter(code.isin(codes)).agg(*sums)
+    rows = [
+        F.struct(F.lit(name).alias("figure"),
+                 share_percent(F.col(f"{name}__missing"), F.col(f"{name}__cells")).cast("double").alias("value"))
+        for name, _, _ in MISSING_FIGURES
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def report_figures(panel: DataFrame) -> DataFrame:
     """The five printed figures as one table: ``figure, value``."""
-    parts = [
-        edu.enrollment_missing(panel).select(F.lit("enrollment_missing").alias("figure"),
-                                             F.col("missing_percent").cast("double").alias("value")),
-        edu.spending_missing(panel).select(F.lit("spending_missing").alias("figure"),
-                                           F.col("missing_percent").cast("double").alias("value")),
-        edu.child_employment_missing(panel).select(F.lit("child_employment_missing").alias("figure"),
-                                                   F.col("missing_percent").cast("double").alias("value")),
-        edu.income_share_missing(panel).select(F.lit("income_share_missing").alias("figure"),
-                                               F.col("missing_percent").cast("double").alias("value")),
-        edu.income_share_max_change(panel).select(F.lit("income_share_max_change").alias("figure"),
-                                                  F.col("max_change").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    change = edu.income_share_max_change(panel).select(
+        F.lit("income_share_max_change").alias("figure"), F.col("max_change").alias("value"))
+    return missing_figures(panel).unionByName(change)
 
 
 def report_messages(figures: DataFrame) -> DataFrame:

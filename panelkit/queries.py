@@ -32,7 +32,25 @@ from panelkit.streaming.releases import (
 )
 from panelkit.streaming.releases import stream_group_trend_refresh as run_trend_refresh
 from panelkit.streaming.releases import stream_missing_share as run_missing_share
-from panelkit.vocabulary import FOCAL_CODE, FOCAL_LABEL, RECENT
+from panelkit.vocabulary import (
+    CHILD_EMPLOYMENT_CODE,
+    ENROLLMENT_CODES,
+    FOCAL_CODE,
+    FOCAL_LABEL,
+    GDP_PER_CAPITA_CODE,
+    HIGHEST_SHARE_CODE,
+    INCOME_SHARE_CODES,
+    LOWEST_SHARE_CODE,
+    POPULATION_CODE,
+    RECENT,
+    SECONDARY_ENROLLMENT_CODE,
+    SPENDING_CODE,
+)
+
+# Series each fixed analysis reads; only these rows leave the facts scan.
+PER_CAPITA_CODES = [SPENDING_CODE, GDP_PER_CAPITA_CODE]
+PAIR_CODES = [SPENDING_CODE, SECONDARY_ENROLLMENT_CODE]
+REPORT_CODES = ENROLLMENT_CODES + [SPENDING_CODE, CHILD_EMPLOYMENT_CODE] + INCOME_SHARE_CODES
 
 
 def feed_files(data_dir: str) -> tuple[str, str]:
@@ -40,91 +58,93 @@ def feed_files(data_dir: str) -> tuple[str, str]:
     return data_dir.rstrip("/"), "observation_releases.parquet"
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned panel of ``data_dir``, as a lazy plan."""
-    return build_clean_panel(load_facts(spark, data_dir), load_economies(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, indicators: list[str] | None = None) -> DataFrame:
+    """The cleaned panel of ``data_dir``, as a lazy plan; with ``indicators``,
+    only their series are read from the facts."""
+    return build_clean_panel(load_facts(spark, data_dir, indicators), load_economies(spark, data_dir))
 
 
 def enrollment_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing enrollment cells, 2015-2019, before filling."""
-    return edu.enrollment_missing(cleaned(spark, data_dir))
+    return edu.enrollment_missing(cleaned(spark, data_dir, ENROLLMENT_CODES))
 
 
 def enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of gap-filled enrollment per group, level and year."""
-    return edu.enrollment_trend(cleaned(spark, data_dir))
+    return edu.enrollment_trend(cleaned(spark, data_dir, ENROLLMENT_CODES))
 
 
 def secondary_enrollment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """2019 secondary enrollment bins, Upper middle income plus the focal economy."""
-    return edu.secondary_enrollment_histogram(cleaned(spark, data_dir))
+    return edu.secondary_enrollment_histogram(cleaned(spark, data_dir, [SECONDARY_ENROLLMENT_CODE]))
 
 
 def spending_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing education-spending cells, 2010-2019."""
-    return edu.spending_missing(cleaned(spark, data_dir))
+    return edu.spending_missing(cleaned(spark, data_dir, [SPENDING_CODE]))
 
 
 def spending_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of filled education spending (% of GDP) per group and year."""
-    return edu.spending_share_trend(cleaned(spark, data_dir))
+    return edu.spending_share_trend(cleaned(spark, data_dir, [SPENDING_CODE]))
 
 
 def spending_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Education spending per person per economy and year."""
-    return edu.spending_per_capita(cleaned(spark, data_dir))
+    return edu.spending_per_capita(cleaned(spark, data_dir, PER_CAPITA_CODES))
 
 
 def spending_per_capita_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of spending per capita per group and year."""
-    return edu.spending_per_capita_trend(edu.spending_per_capita(cleaned(spark, data_dir)))
+    return edu.spending_per_capita_trend(edu.spending_per_capita(cleaned(spark, data_dir, PER_CAPITA_CODES)))
 
 
 def spending_per_capita_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """2019 spending-per-capita bins, High income plus the focal economy."""
-    return edu.spending_per_capita_histogram(edu.spending_per_capita(cleaned(spark, data_dir)))
+    return edu.spending_per_capita_histogram(edu.spending_per_capita(cleaned(spark, data_dir, PER_CAPITA_CODES)))
 
 
 def child_employment_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing child-employment cells over ten years."""
-    return edu.child_employment_missing(cleaned(spark, data_dir))
+    return edu.child_employment_missing(cleaned(spark, data_dir, [CHILD_EMPLOYMENT_CODE]))
 
 
 def child_employment_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of latest child employment, all five groups."""
-    return edu.child_employment_box(cleaned(spark, data_dir))
+    return edu.child_employment_box(cleaned(spark, data_dir, [CHILD_EMPLOYMENT_CODE]))
 
 
 def child_employment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Economies beyond their group's child-employment fences."""
-    return edu.child_employment_outliers(cleaned(spark, data_dir))
+    return edu.child_employment_outliers(cleaned(spark, data_dir, [CHILD_EMPLOYMENT_CODE]))
 
 
 def income_share_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing income-quintile cells, 2010-2019."""
-    return edu.income_share_missing(cleaned(spark, data_dir))
+    return edu.income_share_missing(cleaned(spark, data_dir, INCOME_SHARE_CODES))
 
 
 def income_share_max_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest year-on-year change of a group's mean quintile share."""
-    return edu.income_share_max_change(cleaned(spark, data_dir))
+    return edu.income_share_max_change(cleaned(spark, data_dir, INCOME_SHARE_CODES))
 
 
 def income_share_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins of group-level year-on-year quintile-share changes."""
-    return edu.income_share_change_histogram(cleaned(spark, data_dir))
+    return edu.income_share_change_histogram(cleaned(spark, data_dir, INCOME_SHARE_CODES))
 
 
 def income_share_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """2019 quintile shares per group, every group and quintile listed."""
-    return edu.income_share_profile(cleaned(spark, data_dir))
+    return edu.income_share_profile(cleaned(spark, data_dir, INCOME_SHARE_CODES))
 
 
 def focal_trend_any_economy(spark: SparkSession, data_dir: str, focal: str = FOCAL_CODE,
                             label: str = FOCAL_LABEL, codes: list[str] | None = None,
                             first: int = RECENT[0], last: int = RECENT[1]) -> DataFrame:
     """The group comparison with any economy split out; defaults give the flagship."""
-    return edu.focal_trend(load_facts(spark, data_dir), load_economies(spark, data_dir),
+    codes = codes or ENROLLMENT_CODES
+    return edu.focal_trend(load_facts(spark, data_dir, codes), load_economies(spark, data_dir),
                            focal, label, codes, first, last)
 
 
@@ -200,7 +220,7 @@ def focal_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins of 2019 filled population for all groups, focal value marked."""
-    return ind.value_histogram(cleaned(spark, data_dir))
+    return ind.value_histogram(cleaned(spark, data_dir, [POPULATION_CODE]))
 
 
 def indicator_box_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,17 +250,17 @@ def approx_economies_per_indicator(spark: SparkSession, data_dir: str) -> DataFr
 
 def indicator_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of spending and secondary enrollment per year."""
-    return ind.indicator_pair_correlation(cleaned(spark, data_dir))
+    return ind.indicator_pair_correlation(cleaned(spark, data_dir, PAIR_CODES))
 
 
 def spending_enrollment_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of enrollment on spending per year."""
-    return ind.spending_enrollment_regression(cleaned(spark, data_dir))
+    return ind.spending_enrollment_regression(cleaned(spark, data_dir, PAIR_CODES))
 
 
 def income_share_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest-to-lowest quintile share ratio per group and year."""
-    return ind.income_share_ratio(cleaned(spark, data_dir))
+    return ind.income_share_ratio(cleaned(spark, data_dir, [HIGHEST_SHARE_CODE, LOWEST_SHARE_CODE]))
 
 
 def unit_slip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,12 +396,12 @@ def stream_group_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five printed figures of the report."""
-    return report.report_figures(cleaned(spark, data_dir))
+    return report.report_figures(cleaned(spark, data_dir, REPORT_CODES))
 
 
 def report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's printed sentences."""
-    return report.report_messages(report.report_figures(cleaned(spark, data_dir)))
+    return report.report_messages(report.report_figures(cleaned(spark, data_dir, REPORT_CODES)))
 
 
 # Analyses of the report, each a function of the cleaned panel.
@@ -435,7 +455,7 @@ def education_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_weighted_enrollment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment per group, level and year weighted by population."""
-    return edu.population_weighted_enrollment_trend(cleaned(spark, data_dir))
+    return edu.population_weighted_enrollment_trend(cleaned(spark, data_dir, ENROLLMENT_CODES + [POPULATION_CODE]))
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,9 +116,33 @@ def tidy(df: DataFrame) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide facts table, one row per delivered (economy, indicator) row, tidied."""
-    return tidy(read_table(spark, data_dir, "indicator_facts"))
+def code_prefilter(col: str, codes: list[str]) -> Column:
+    """A predicate on the raw, untrimmed ``col`` that keeps every row whose
+    trimmed value is one of ``codes`` (and possibly a few more).
+
+    The tidy rule compares trimmed text, which the Parquet reader cannot
+    evaluate. This superset uses only equality and prefix tests, which it can:
+    an exact code, a code followed by spaces, or any value with a leading
+    space. The exact test on the trimmed value still runs after it.
+    """
+    raw = F.col(col)
+    cond = raw.isin(codes) | raw.startswith(" ")
+    for code in codes:
+        cond = cond | raw.startswith(code + " ")
+    return cond
+
+
+def load_facts(spark: SparkSession, data_dir: str, indicators: list[str] | None = None) -> DataFrame:
+    """The wide facts table, one row per delivered (economy, indicator) row, tidied.
+
+    With ``indicators``, only those series are read: the test reaches the
+    Parquet scan, so row groups without them are skipped.
+    """
+    raw = read_table(spark, data_dir, "indicator_facts")
+    if indicators:
+        raw = raw.filter(code_prefilter("indicator_code", indicators))
+        return tidy(raw).filter(F.col("indicator_code").isin(indicators))
+    return tidy(raw)
 
 
 def load_economies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,3 +198,22 @@ def test_join_indicators_suffixes_clashes(spark):
     out = join_indicators(a, b, ["c", "y"])
     assert out.columns == ["c", "y", "v_x", "grp_x", "v_y", "grp_y"]
     assert math.isclose(out.first().v_y, 2.0)
+
+
+def test_code_prefilter_keeps_padded_codes(spark, scratch):
+    from panelkit.sources.tables import FACTS_SCHEMA, load_facts
+
+    years = [None] * 22
+    rows = [
+        ("A", "AAA", "n", "SE.SEC.NENR", *years),
+        ("B", "BBB", "n", "SE.SEC.NENR  ", *years),
+        ("C", "CCC", "n", " SE.SEC.NENR", *years),
+        ("D", "DDD", "n", "SE.SEC.NENRX", *years),
+        ("E", "EEE", "n", "SE.PRM.NENR", *years),
+        ("F", "FFF", "n", "", *years),
+    ]
+    spark.createDataFrame(rows, FACTS_SCHEMA).write.parquet(f"{scratch}/indicator_facts.parquet")
+    got = load_facts(spark, scratch, ["SE.SEC.NENR"]).select("country_code").collect()
+    assert sorted(r[0] for r in got) == ["AAA", "BBB", "CCC"]
+    whole = load_facts(spark, scratch).filter("indicator_code = 'SE.SEC.NENR'").count()
+    assert whole == 3

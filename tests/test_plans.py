@@ -57,3 +57,14 @@ def test_windows_are_partitioned(spark, odd, name):
 
 def test_top_movers_limits_before_shuffle(spark, odd):
     assert "WindowGroupLimit" in plan_text(queries.top_movers(spark, odd))
+
+
+def test_named_indicators_reach_the_parquet_scan(spark, odd):
+    physical = plan_text(queries.enrollment_trend(spark, odd))
+    facts_scan = [l for l in physical.splitlines() if "indicator_facts.parquet" in l][0]
+    assert "PushedFilters" in facts_scan and "SE.SEC.NENR" in facts_scan
+
+
+def test_report_figures_read_the_facts_twice(spark, odd):
+    physical = plan_text(queries.report_figures(spark, odd))
+    assert physical.count("indicator_facts.parquet") == 2
