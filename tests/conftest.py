@@ -10,11 +10,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from panelkit.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from panelkit.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=4, app_name="panelkit-tests")
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
