@@ -5,7 +5,8 @@ Exact quantiles are computed without gathering a group into one task. Spark's
 mergeable sketch (``percentile_approx``) first brackets each wanted order
 statistic between two values, exact counts below the bracket are taken as
 ordinary partial aggregates, and only the few values inside a bracket are
-sorted to read off the exact order statistic. A bracket holds about
+sorted to read off the exact order statistic, as distinct values with their
+counts, so a value repeated across a third of a group sorts as one row. A bracket holds about
 ``2 * margin`` of its group. Groups proven small by a count use Spark's exact
 ``percentile`` instead. If a bracket ever misses its rank, that target falls
 back to its whole group, so the result is always exact.
@@ -147,18 +148,23 @@ def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], n
         F.when(F.col("_ok"), F.col("_hi")).alias("_hi"),
         F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    # Sort only the bracketed values (the whole group if its bracket missed).
+    # Sort only the bracketed values (the whole group if its bracket missed),
+    # first collapsed to (value, count) so that tied values, however many,
+    # cross the shuffle as one partial row per task and sort as one row.
     inside = vals.join(checked, keys).filter(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
         & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    )
-    order = Window.partitionBy(*keys, "_i").orderBy("_v")
-    ranked = inside.withColumn("_rank", F.col("_below") + F.row_number().over(order) - 1).filter(
-        (F.col("_rank") == F.col("_j")) | (F.col("_rank") == F.col("_j1")))
-    picked = ranked.groupBy(*keys, "_i").agg(
+    ).groupBy(*keys, "_i", "_h", "_j", "_j1", "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Ranks (0-based, within the group) covered by one distinct value: [_from, _to).
+    ranked = inside.withColumn("_to", F.col("_below") + F.sum("_c").over(order)).withColumn(
+        "_from", F.col("_to") - F.col("_c"))
+    holds_j = (F.col("_from") <= F.col("_j")) & (F.col("_j") < F.col("_to"))
+    holds_j1 = (F.col("_from") <= F.col("_j1")) & (F.col("_j1") < F.col("_to"))
+    picked = ranked.filter(holds_j | holds_j1).groupBy(*keys, "_i").agg(
         F.max("_h").alias("_h"), F.max("_j").alias("_j"),
-        F.max(F.when(F.col("_rank") == F.col("_j"), F.col("_v"))).alias("_vj"),
-        F.max(F.when(F.col("_rank") == F.col("_j1"), F.col("_v"))).alias("_vj1"),
+        F.max(F.when(holds_j, F.col("_v"))).alias("_vj"),
+        F.max(F.when(holds_j1, F.col("_v"))).alias("_vj1"),
     ).withColumn("_q", F.col("_vj") + (F.col("_h") - F.col("_j")) * (F.col("_vj1") - F.col("_vj")))
     return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])

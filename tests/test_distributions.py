@@ -94,3 +94,20 @@ def test_approx_quantiles_bounded_by_rank(spark):
     df = spark.range(0, 100_000).select(F.lit("a").alias("g"), (F.col("id") * 1.0).alias("v"))
     r = approx_quantiles(df, ["g"], "v", [0.5], ["m"], accuracy=1000).first()
     assert r.n == 100_000 and abs((r.m + 1) - 50_000) <= 1000
+
+
+@pytest.mark.parametrize("margin", [2e-4, 0.0])
+def test_exact_quantiles_with_one_dominant_value(spark, margin):
+    # A third of the rows share one value; the rest are spread around it.
+    rnd = random.Random(3)
+    data = [("big", 5.0)] * 4000 + [("big", rnd.uniform(0, 10)) for _ in range(8000)]
+    data += [("small", v) for v in (1.0, 1.0, 2.0)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, ["a", "b", "c", "d", "e"],
+                                           accuracy=1000, margin=margin, whole_below=10).collect()}
+    for g in ("big", "small"):
+        vals = np.array([v for k, v in data if k == g])
+        want = np.percentile(vals, [p * 100 for p in probs], method="linear")
+        for name, w in zip("abcde", want):
+            assert math.isclose(got[g][name], w, rel_tol=1e-12, abs_tol=1e-12), (g, name, got[g][name], w)
