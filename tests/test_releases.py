@@ -11,8 +11,11 @@ from panelkit.plans import releases as rel
 from panelkit.plans.cell_store import CellStore
 from panelkit.sources.tables import load_economies, load_facts, load_releases, load_series
 from panelkit.streaming.releases import (
+    MISSING_SHARE_SCHEMA,
+    missing_share_from_cells,
     read_activity,
     stream_daily_activity,
+    stream_missing_share,
     stream_quarantine,
     stream_upsert,
 )
@@ -117,3 +120,21 @@ def test_late_releases_across_id_ranges_match_brute_force(spark, odd):
     got = {(r.release_id, r.newest_earlier_released_at)
            for r in rel.late_release_report(load_releases(spark, odd), id_range=7).collect()}
     assert got == want
+
+
+def test_stream_missing_share_equals_batch(spark, sf001, scratch):
+    facts, economies = load_facts(spark, sf001), load_economies(spark, sf001)
+    feed = load_releases(spark, sf001)
+    touched = rel.normalized_feed(feed).select("indicator_code").distinct()
+    expected = rows(missing_share_from_cells(rel.apply_releases(facts, feed), economies, touched))
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(feed_dir)
+    for f in split_feed(spark, sf001, os.path.join(scratch, "staging"), parts=3):
+        os.rename(f, os.path.join(feed_dir, os.path.basename(f)))
+    store = CellStore(spark, os.path.join(scratch, "cells"), indicator_parts=4).create(rel.base_cells(facts))
+    out = os.path.join(scratch, "missing")
+    stream_missing_share(spark, (feed_dir + "/*", "*.parquet"), store, economies, out,
+                         os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
+    got = spark.read.schema(MISSING_SHARE_SCHEMA).parquet(out)
+    assert got.agg(F.max("batch_id")).first()[0] == 2
+    assert rows(got.drop("batch_id")) == expected
