@@ -5,6 +5,7 @@ from panelkit.functions.row import (
     abs_changes,
     any_present,
     fill_down_up,
+    fill_down_up_excluding,
     latest_period,
     latest_value,
     line_fit,
@@ -21,6 +22,7 @@ __all__ = [
     "any_present",
     "category_position",
     "fill_down_up",
+    "fill_down_up_excluding",
     "format_value",
     "label_codes",
     "latest_period",

@@ -92,6 +92,17 @@ def fill_down_up(cols) -> list[Column]:
     return [F.coalesce(c, *reversed(cs[:i]), *cs[i + 1:]) for i, c in enumerate(cs)]
 
 
+def fill_down_up_excluding(cols) -> list[Column]:
+    """For each period column, the value gap filling would give it if its own
+    cell were missing: the latest earlier value, else the earliest later one."""
+    names = _names(cols)
+    if names:
+        return [F.expr(f"coalesce({', '.join(names[:i][::-1] + names[i + 1:])})")
+                for i in range(len(names))]
+    cs = _cols(cols)
+    return [F.coalesce(*reversed(cs[:i]), *cs[i + 1:]) for i in range(len(cs))]
+
+
 def abs_changes(cols) -> list[Column]:
     """Absolute change of each period from the one before it (one fewer column)."""
     names = _names(cols)

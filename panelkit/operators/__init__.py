@@ -22,6 +22,7 @@ from panelkit.operators.joins import (
     focal_value,
     join_dimension,
     join_indicators,
+    join_summary,
 )
 from panelkit.operators.reshape import (
     drop_empty_rows,
@@ -51,6 +52,7 @@ __all__ = [
     "histogram",
     "join_dimension",
     "join_indicators",
+    "join_summary",
     "lag_abs_change",
     "missing_cell_percent",
     "missing_percent",

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import join_summary
 from panelkit.session import ensure_checkpoint_dir
 
 # A value within this many bin widths above a bin's lower edge still belongs to
@@ -109,8 +110,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     small_keys = sizes.filter(F.col("n") <= whole_below).select(*keys)
     big_keys = sizes.filter(F.col("n") > whole_below).select(*keys)
-    small = vals.join(small_keys, keys, "left_semi").groupBy(*keys).agg(pct).select(*keys, *picks)
-    big = _bracketed_quantiles(vals.join(big_keys, keys, "left_semi"), keys, probs, names, accuracy, margin)
+    small = join_summary(vals, small_keys, keys, "left_semi").groupBy(*keys).agg(pct).select(*keys, *picks)
+    big = _bracketed_quantiles(join_summary(vals, big_keys, keys, "left_semi"), keys, probs, names, accuracy, margin)
     return sizes.join(small.unionByName(big), keys, "left")
 
 
@@ -135,7 +136,7 @@ def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], n
         "*", "floor(_h) AS _j").selectExpr("*", "least(_j + 1, _n - 1) AS _j1")
     # Exact counts below and inside each bracket, as partial aggregates.
     counted = (
-        vals.join(targets.select(*keys, "_i", "_lo", "_hi"), keys)
+        join_summary(vals, targets.select(*keys, "_i", "_lo", "_hi"), keys)
         .groupBy(*keys, "_i")
         .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
              F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"))
@@ -151,7 +152,7 @@ def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], n
     # Sort only the bracketed values (the whole group if its bracket missed),
     # first collapsed to (value, count) so that tied values, however many,
     # cross the shuffle as one partial row per task and sort as one row.
-    inside = vals.join(checked, keys).filter(
+    inside = join_summary(vals, checked, keys).filter(
         (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")))
         & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
     ).groupBy(*keys, "_i", "_h", "_j", "_j1", "_below", "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -206,12 +207,11 @@ def box_summary(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     whisker_low, q1, median, q3, whisker_high, n_outliers``.
     """
     data = stored_values(df.select(*keys, value), value)
-    q = box_quartiles(data, keys, value, stored=True)
+    q = box_quartiles(data, keys, value, stored=True).checkpoint(eager=True)
     v = F.col(value)
     inside = (v >= F.col("lower_fence")) & (v <= F.col("upper_fence"))
     extremes = (
-        data
-        .join(q.select(*keys, "lower_fence", "upper_fence"), keys)
+        join_summary(data, q.select(*keys, "lower_fence", "upper_fence"), keys)
         .groupBy(*keys)
         .agg(F.min(F.when(inside, v)).alias("_min_in"), F.max(F.when(inside, v)).alias("_max_in"),
              F.count_if(~inside).alias("n_outliers"))
@@ -231,5 +231,5 @@ def box_outliers(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     data = stored_values(df, value)
     q = box_quartiles(data, keys, value, stored=True).select(*keys, "q1", "q3", "lower_fence", "upper_fence")
     v = F.col(value)
-    return data.join(q, keys).filter(
+    return join_summary(data, q, keys).filter(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence")))

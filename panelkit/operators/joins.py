@@ -1,10 +1,13 @@
-"""Joins of the panel: dimension lookups, indicator pairs, focal markers, fixed categories.
+"""Joins of the panel: dimension lookups, indicator pairs, focal markers, fixed
+categories, and per-group summaries joined back onto their rows.
 
-No join here carries a broadcast hint on a data table. The economy table grows
+No join of two data tables carries a broadcast hint. The economy table grows
 with the panel, so its strategy is left to adaptive execution, which broadcasts
 a side only after measuring it below ``spark.sql.autoBroadcastJoinThreshold``
-and otherwise runs a sort-merge join whose skewed partitions it splits. Only
-literal category lists, whose size is fixed by the code, are broadcast.
+and otherwise runs a sort-merge join whose skewed partitions it splits.
+Literal category lists, whose size is fixed by the code, are broadcast, and so
+is a stored per-group summary once its counted rows are under a fixed bound
+(``join_summary``).
 """
 
 from __future__ import annotations
@@ -12,6 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.session import ensure_checkpoint_dir
+
+# Most rows a stored per-group summary may have to be copied to every task. A
+# summary row holds a few keys and numbers, so this stays within tens of MB.
+SUMMARY_BROADCAST_ROWS = 200_000
+
 
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str | list[str],
                    null_safe: bool = False) -> DataFrame:
@@ -67,3 +76,19 @@ def complete_categories(result: DataFrame, key: str, values: list[str],
     spark = result.sparkSession
     cats = F.broadcast(categories(spark, key, values, position))
     return cats.join(result.drop(position) if position in result.columns else result, key, "left")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner",
+                 max_broadcast_rows: int = SUMMARY_BROADCAST_ROWS) -> DataFrame:
+    """Join a per-group summary (one row per key) back onto the rows it summarises.
+
+    The summary is stored once (checkpointed to the shared folder) and its
+    rows are counted. Up to ``max_broadcast_rows`` it is broadcast, so the
+    large side is never shuffled, whatever its skew: a hot group costs nothing
+    extra. Beyond that both sides shuffle on the keys and adaptive execution
+    splits skewed partitions.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    stored = summary.checkpoint(eager=True)
+    side = F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+    return rows.join(side, keys, how)

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.row import (
     any_present,
+    fill_down_up_excluding,
     latest_period,
     latest_value,
     line_fit,
     line_moments,
+    period_of,
     row_null_count,
 )
 from panelkit.operators.aggregate import group_mean_sd, missing_cell_percent, share_percent
 from panelkit.operators.distribution import approx_quantiles, box_outliers, box_summary, histogram, stored_values
-from panelkit.operators.joins import categories
+from panelkit.operators.joins import categories, join_summary
 from panelkit.operators.window import lag_abs_change
 from panelkit.plans.panel import SERIES_IDS, filled_long, filled_wide, group_trend, long_panel
 from panelkit.vocabulary import (
@@ -220,7 +222,7 @@ def focal_percentile_rank(panel: DataFrame, peer_group: str = "Upper middle inco
     focal = vals.filter(F.col("income_group") == FOCAL_LABEL).groupBy("indicator_code", "year").agg(
         F.avg("value").alias("focal_value"))
     v = F.col("value")
-    counts = vals.join(focal, ["indicator_code", "year"]).groupBy("indicator_code", "year", "focal_value").agg(
+    counts = join_summary(vals, focal, ["indicator_code", "year"]).groupBy("indicator_code", "year", "focal_value").agg(
         F.count(F.lit(1)).alias("n_peers"),
         F.count_if(v < F.col("focal_value")).alias("n_below"),
         F.count_if(v == F.col("focal_value")).alias("n_equal"),
@@ -295,7 +297,7 @@ def approx_economies_per_indicator(facts: DataFrame, exact_below: int = 100,
     sketch = rows.groupBy("indicator_code").agg(
         F.approx_count_distinct("country_code", rsd).alias("_approx"))
     small = sketch.filter(F.col("_approx") < F.lit(int(exact_below * 1.5))).select("indicator_code")
-    exact = rows.join(small, "indicator_code", "left_semi").groupBy("indicator_code").agg(
+    exact = join_summary(rows, small, ["indicator_code"], "left_semi").groupBy("indicator_code").agg(
         F.countDistinct("country_code").alias("_exact"))
     return sketch.join(exact, "indicator_code", "left").select(
         "indicator_code", F.coalesce("_exact", "_approx").cast("long").alias("n_economies"))
@@ -363,8 +365,8 @@ def unit_slip_candidates(panel: DataFrame, factor: float = 100.0, min_values: in
     typical = cells.groupBy("indicator_code", "year").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.percentile_approx("value", 0.5, accuracy).alias("typical_value"))
-    flagged = cells.join(typical.filter((F.col("n_values") >= min_values) & (F.col("typical_value") > 0)),
-                         ["indicator_code", "year"])
+    flagged = join_summary(cells, typical.filter((F.col("n_values") >= min_values) & (F.col("typical_value") > 0)),
+                           ["indicator_code", "year"])
     return flagged.filter(F.col("value") > F.lit(factor) * F.col("typical_value")).select(
         "country_code", "income_group", "indicator_code", "year", "value", "typical_value",
         (F.col("value") / F.col("typical_value")).alias("ratio"),
@@ -388,7 +390,7 @@ def regression_gap_fill(panel: DataFrame) -> DataFrame:
                         m["sxx"].alias("_sxx"), m["sxy"].alias("_sxy"))
     slopes = rows.groupBy("indicator_code").agg(
         F.when(F.sum("_sxx") > 0, F.sum("_sxy") / F.sum("_sxx")).otherwise(F.lit(0.0)).alias("slope"))
-    fitted = rows.join(slopes, "indicator_code")
+    fitted = join_summary(rows, slopes, ["indicator_code"])
     structs = []
     for c in DECADE_COLUMNS:
         year = int(c[1:])
@@ -402,3 +404,64 @@ def regression_gap_fill(panel: DataFrame) -> DataFrame:
         *SERIES_IDS, "year", "value", "method", F.col("slope").alias("indicator_slope"))
 
 
+
+
+# A pooled slope's denominator is in squared years; two distinct years of one
+# series already give at least 0.5, so anything below this is rounding noise.
+MIN_POOLED_SXX = 1e-9
+
+
+def gap_fill_accuracy(panel: DataFrame) -> DataFrame:
+    """Leave-one-out accuracy of the two ways of filling a gap, per indicator.
+
+    Every observed 2010-2019 cell of a series with at least two observations is
+    hidden in turn and predicted from the rest of its series: by the carried
+    value (latest earlier observation, else the earliest later one, as gap
+    filling does) and by the pooled-trend model of ``regression_gap_fill``
+    refitted without that cell. The refit is exact and row-wise: hiding one
+    cell changes only its own series' centred sums (a one-point downdate), so
+    the indicator's pooled slope without it is the indicator's totals less that
+    change. The only shuffles are the per-indicator totals and the final
+    per-indicator summary, both partial aggregates.
+
+    Columns: ``indicator_code, n_series, n_cells, carried_mae, model_mae,
+    carried_rmse, model_rmse, n_model_better`` (cells where the model's error is
+    strictly smaller).
+    """
+    m = line_moments(DECADE_COLUMNS)
+    rows = panel.select(
+        "indicator_code", *DECADE_COLUMNS,
+        *[c.alias(f"_carry{i}") for i, c in enumerate(fill_down_up_excluding(DECADE_COLUMNS))],
+        m["n"].alias("_n"), m["mean_t"].alias("_mt"), m["mean_y"].alias("_my"),
+        m["sxx"].alias("_sxx"), m["sxy"].alias("_sxy"),
+    ).filter(F.col("_n") >= 2)
+    totals = rows.groupBy("indicator_code").agg(
+        F.count(F.lit(1)).alias("n_series"), F.sum("_sxx").alias("_tot_sxx"), F.sum("_sxy").alias("_tot_sxy"))
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(float(period_of(c))).alias("_t"), F.col(c).alias("_y"), F.col(f"_carry{i}").alias("_carry"))
+        for i, c in enumerate(DECADE_COLUMNS)
+    ]))
+    held = join_summary(rows, totals, ["indicator_code"]).select(
+        "indicator_code", "n_series", "_n", "_mt", "_my", "_sxx", "_sxy", "_tot_sxx", "_tot_sxy", cells,
+    ).filter(F.col("_y").isNotNull())
+    scale = F.col("_n") / (F.col("_n") - F.lit(1))
+    dt, dy = F.col("_t") - F.col("_mt"), F.col("_y") - F.col("_my")
+    rest_mt = (F.col("_n") * F.col("_mt") - F.col("_t")) / (F.col("_n") - F.lit(1))
+    rest_my = (F.col("_n") * F.col("_my") - F.col("_y")) / (F.col("_n") - F.lit(1))
+    rest_sxx = F.col("_sxx") - scale * dt * dt
+    rest_sxy = F.col("_sxy") - scale * dt * dy
+    den = F.col("_tot_sxx") - F.col("_sxx") + rest_sxx
+    slope = F.when(den > F.lit(MIN_POOLED_SXX), (F.col("_tot_sxy") - F.col("_sxy") + rest_sxy) / den).otherwise(0.0)
+    model = rest_my + slope * (F.col("_t") - rest_mt)
+    errs = held.select(
+        "indicator_code", "n_series",
+        (F.col("_carry") - F.col("_y")).alias("_ec"), (model - F.col("_y")).alias("_em"))
+    return errs.groupBy("indicator_code").agg(
+        F.max("n_series").alias("n_series"),
+        F.count(F.lit(1)).alias("n_cells"),
+        F.avg(F.abs("_ec")).alias("carried_mae"),
+        F.avg(F.abs("_em")).alias("model_mae"),
+        F.sqrt(F.avg(F.col("_ec") * F.col("_ec"))).alias("carried_rmse"),
+        F.sqrt(F.avg(F.col("_em") * F.col("_em"))).alias("model_rmse"),
+        F.count_if(F.abs("_em") < F.abs("_ec")).alias("n_model_better"),
+    )

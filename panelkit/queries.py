@@ -273,6 +273,11 @@ def regression_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.regression_gap_fill(cleaned(spark, data_dir))
 
 
+def gap_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out error of carried-value and model gap filling per indicator."""
+    return ind.gap_fill_accuracy(cleaned(spark, data_dir))
+
+
 # -- jobs that store tables ---------------------------------------------------------
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
