@@ -217,3 +217,24 @@ def test_code_prefilter_keeps_padded_codes(spark, scratch):
     assert sorted(r[0] for r in got) == ["AAA", "BBB", "CCC"]
     whole = load_facts(spark, scratch).filter("indicator_code = 'SE.SEC.NENR'").count()
     assert whole == 3
+
+
+def test_join_summary_same_rows_broadcast_or_shuffled(spark):
+    from panelkit.operators.joins import join_summary
+
+    rows = spark.createDataFrame(
+        [("hot", float(i)) for i in range(300)] + [("a", 1.0), ("b", None), (None, 2.0)], "k string, v double")
+    summary = rows.groupBy("k").agg(F.avg("v").alias("m"))
+    small = join_summary(rows, summary, ["k"])
+    large = join_summary(rows, summary, ["k"], max_broadcast_rows=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    assert small.count() == 302  # the NULL key matches nothing
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = join_summary(rows, summary, ["k"], max_broadcast_rows=0)._jdf.queryExecution().executedPlan()
+        hinted = join_summary(rows, summary, ["k"])._jdf.queryExecution().executedPlan()
+        shuffled, hinted = shuffled.toString(), hinted.toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in shuffled
