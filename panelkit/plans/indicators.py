@@ -410,6 +410,12 @@ def regression_gap_fill(panel: DataFrame) -> DataFrame:
 # series already give at least 0.5, so anything below this is rounding noise.
 MIN_POOLED_SXX = 1e-9
 
+# The model counts as better on a cell only when its error is smaller by more
+# than this fraction; equal predictions reached by different arithmetic (a
+# series with two observations, where both methods give the other one) differ
+# only in the last bits and are a tie.
+CLEAR_WIN = 1e-9
+
 
 def gap_fill_accuracy(panel: DataFrame) -> DataFrame:
     """Leave-one-out accuracy of the two ways of filling a gap, per indicator.
@@ -426,7 +432,7 @@ def gap_fill_accuracy(panel: DataFrame) -> DataFrame:
 
     Columns: ``indicator_code, n_series, n_cells, carried_mae, model_mae,
     carried_rmse, model_rmse, n_model_better`` (cells where the model's error is
-    strictly smaller).
+    smaller by more than ``CLEAR_WIN`` of the carried error).
     """
     m = line_moments(DECADE_COLUMNS)
     rows = panel.select(
@@ -463,5 +469,5 @@ def gap_fill_accuracy(panel: DataFrame) -> DataFrame:
         F.avg(F.abs("_em")).alias("model_mae"),
         F.sqrt(F.avg(F.col("_ec") * F.col("_ec"))).alias("carried_rmse"),
         F.sqrt(F.avg(F.col("_em") * F.col("_em"))).alias("model_rmse"),
-        F.count_if(F.abs("_em") < F.abs("_ec")).alias("n_model_better"),
+        F.count_if(F.abs("_em") < F.abs("_ec") * F.lit(1.0 - CLEAR_WIN)).alias("n_model_better"),
     )

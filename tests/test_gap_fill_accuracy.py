@@ -62,7 +62,7 @@ def brute_force(rows):
             out[code] = (sum(len(c) >= 2 for c in series), len(ec),
                          float(np.mean(np.abs(ec))), float(np.mean(np.abs(em))),
                          math.sqrt(np.mean(np.square(ec))), math.sqrt(np.mean(np.square(em))),
-                         sum(abs(m) < abs(c) for c, m in zip(ec, em)))
+                         sum(abs(m) < abs(c) * (1 - 1e-9) for c, m in zip(ec, em)))
     return out
 
 
@@ -74,7 +74,7 @@ def compare(got_rows, want):
         assert (r.n_series, r.n_cells) == w[:2], code
         for a, b in zip((r.carried_mae, r.model_mae, r.carried_rmse, r.model_rmse), w[2:6]):
             assert math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9), (code, a, b)
-        assert abs(r.n_model_better - w[6]) <= 1, code  # near-equal errors may round either way
+        assert r.n_model_better == w[6], code
 
 
 def test_built_series(spark):
