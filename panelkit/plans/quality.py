@@ -8,7 +8,9 @@ apart with their issue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.row import any_present
@@ -86,14 +88,25 @@ def validate_facts(facts: DataFrame, economies: DataFrame) -> DataFrame:
 
 def failing_rows(facts: DataFrame, economies: DataFrame) -> DataFrame:
     """Every delivered row behind an issue, once per issue, with the row's
-    trimmed codes and all its cells. Repeated rows are kept in every copy."""
+    trimmed codes and all its cells. Repeated rows are kept in every copy.
+
+    Copies are counted by a grouped aggregate, whose partial aggregation
+    collapses them in each task, so a row repeated across much of the table
+    is never gathered whole. Each delivered row then takes its row's and pair's
+    flags in one equi-join on all its columns (missing cells match each
+    other); a hot group of copies is a skewed join partition, which adaptive
+    execution splits.
+    """
     rows = _rows(facts)
     body = [c for c in rows.columns if c not in ("_padded", "_empty", "_nan")]
-    per_row = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*body)))
-    pair_info = per_row.groupBy(*PAIR).agg(
-        F.count_distinct(F.struct(*[c for c in body if c not in PAIR])).alias("_distinct")
-    ).join(_economies(economies), "country_code", "left")
-    joined = per_row.join(pair_info, PAIR)
+    distinct = rows.groupBy(*body).agg(F.count(F.lit(1)).alias("_copies"))
+    pair_info = distinct.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_distinct")).join(
+        _economies(economies), "country_code", "left")
+    keys = [f"_key{i}" for i in range(len(body))]
+    row_info = distinct.join(pair_info, PAIR).select(
+        *[F.col(c).alias(k) for c, k in zip(body, keys)], "_copies", "_distinct", "_has_group")
+    same_row = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(row_info[k]) for c, k in zip(body, keys)])
+    joined = rows.join(row_info, same_row).drop(*keys)
     flags = [
         ("repeated_row", F.col("_copies") > 1),
         ("conflicting_key", F.col("_distinct") > 1),

@@ -58,3 +58,45 @@ def test_failing_rows_cover_every_issue(spark, odd):
     kept = {(r.country_code, r.indicator_code, r.issue) for r in failing_rows(facts, econ).select(
         "country_code", "indicator_code", "issue").distinct().collect()}
     assert kept == report
+
+
+def failing_brute_force(folder):
+    """Per (pair, issue), the number of delivered rows that carry the issue."""
+    facts = pq.read_table(os.path.join(folder, "indicator_facts.parquet")).to_pylist()
+    econ = pq.read_table(os.path.join(folder, "economies.parquet")).to_pylist()
+    has_group = {e["country_code"].strip(" "): bool((e["income_group"] or "").strip(" ")) for e in econ}
+    rows = []
+    for r in facts:
+        row = dict(r, country_code=r["country_code"].strip(" "), indicator_code=r["indicator_code"].strip(" "))
+        rows.append((row, r["indicator_code"] != row["indicator_code"]))
+    def key(row):
+        return tuple("NaN" if is_nan(v) else v for v in row.values())
+
+    copies = Counter(key(row) for row, _ in rows)
+    distinct = defaultdict(set)
+    for row, _ in rows:
+        distinct[(row["country_code"], row["indicator_code"])].add(key(row))
+    out = Counter()
+    for row, padded in rows:
+        pair = (row["country_code"], row["indicator_code"])
+        cc = pair[0]
+        flags = {
+            "repeated_row": copies[key(row)] > 1,
+            "conflicting_key": len(distinct[pair]) > 1,
+            "unknown_economy": cc not in has_group,
+            "no_income_group": cc in has_group and not has_group[cc],
+            "empty_series": all(row[c] is None or is_nan(row[c]) for c in DECADE),
+            "nan_value": any(is_nan(row[c]) for c in YEARS),
+            "padded_code": padded,
+        }
+        for issue, hit in flags.items():
+            if hit:
+                out[pair + (issue,)] += 1
+    return out
+
+
+def test_failing_rows_match_brute_force(spark, odd):
+    facts, econ = read_table(spark, odd, "indicator_facts"), read_table(spark, odd, "economies")
+    got = Counter((r.country_code, r.indicator_code, r.issue) for r in failing_rows(facts, econ).select(
+        "country_code", "indicator_code", "issue").collect())
+    assert got == failing_brute_force(odd)
