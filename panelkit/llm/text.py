@@ -44,7 +44,7 @@ class RunningHash:
     """Hashes of any stretches of ``codes``; equal stretches have equal hashes."""
 
     def __init__(self, codes: np.ndarray, base: int = BASE) -> None:
-        size = 1 << max(16, int(len(codes)).bit_length())
+        size = 1 << max(16, len(codes).bit_length())
         ahead, self.back = powers(base, size)
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * ahead[:len(codes)], dtype=np.uint64, out=self.sums[1:])
