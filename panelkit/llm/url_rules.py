@@ -46,14 +46,14 @@ def rule_table(spark: SparkSession, stated=STATED_RULES, blocked_words=BLOCKED_H
     return spark.createDataFrame(rows, "rule string, verdict string, pattern string, words array<string>, stated boolean")
 
 
-def with_host_and_path(pages: DataFrame) -> DataFrame:
-    """``page_id`` with the host, in lower case, and the path of ``url``."""
+def with_host_and_path(pages: DataFrame, *others: str) -> DataFrame:
+    """``page_id`` with the host, in lower case, and the path of ``url``, and other columns."""
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     rest = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
-    return (pages.select(F.col("page_id").cast("long"), rest.alias("rest"))
+    return (pages.select(F.col("page_id").cast("long"), rest.alias("rest"), *others)
             .select("page_id",
                     F.translate(F.regexp_extract("rest", r"^[^/?#]*", 0), letters, letters.lower()).alias("host"),
-                    F.regexp_extract("rest", r"(?s)^[^/?#]*([^?#]*)", 1).alias("path")))
+                    F.regexp_extract("rest", r"(?s)^[^/?#]*([^?#]*)", 1).alias("path"), *others))
 
 
 def judge_addresses(pages: DataFrame, rules: DataFrame) -> DataFrame:
