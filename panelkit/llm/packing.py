@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,30 @@ from panelkit.llm.text import TextBlock, blocks
 from panelkit.session import ensure_checkpoint_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 3_000_000
+CACHED_WORDS = 1_000_000
+
+
+class TokenWords(TextBlock):
+    """Texts in lower case, with ASCII letters and the marks beside them as separate words.
+
+    The tokenizer treats such parts separately too, so there are far fewer
+    distinct words to encode. An apostrophe stays with the letters after it,
+    which may be a contraction, and nothing is cut off beside non-ASCII characters
+    or the bar of special tokens.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts, lower=True)
+
+    def cuts(self) -> np.ndarray:
+        cut = super().cuts()
+        kind = np.full(256, 2, np.uint8)
+        kind[:0x80] = 0
+        kind[0x61:0x7B] = 1
+        kind[0x7C] = 2
+        kinds = kind[self.data]
+        cut[1:-1] |= ((kinds[1:] ^ kinds[:-1]) == 1) & (self.data[:-1] != 0x27)
+        return cut
 
 
 class WordTokens:
@@ -43,9 +67,7 @@ class WordTokens:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark_id, mark = max(special.items(), key=lambda item: item[0])
-        self.mark = mark.content
+        self.model = self.tokenizer.model
         self.forget()
 
     @classmethod
@@ -59,24 +81,16 @@ class WordTokens:
         self.words, self.start = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.size, self.ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
+    def _encode_word(self, word: str) -> list[int]:
+        """Ids of one word; plain letters skip the steps that would leave them as they are."""
+        if word.isascii() and word.isalpha():
+            return [token.id for token in self.model.tokenize(word)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _learn(self, words: np.ndarray, spelled: list[str]) -> None:
-        plain = [i for i, word in enumerate(spelled) if "<|" not in word]
-        ids = np.array(self.tokenizer.encode(self.mark.join(spelled[i] for i in plain), add_special_tokens=False).ids
-                       if plain else [], np.uint32)
-        parts: list[np.ndarray] = [None] * len(spelled)
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-        sizes = np.zeros(len(spelled), np.int64)
-        sizes[plain] = np.diff(ends, prepend=-1) - 1
-        if len(plain) == len(spelled):
-            new = ids[ids != self.mark_id]
-        else:
-            for i, a, b in zip(plain, np.append(0, ends[:-1] + 1), ends, strict=True) if plain else ():
-                parts[i] = ids[a:b]
-            for i, word in enumerate(spelled):
-                if parts[i] is None:
-                    parts[i] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
-                    sizes[i] = len(parts[i])
-            new = np.concatenate(parts)
+        encoded = [self._encode_word(word) for word in spelled]
+        sizes = np.array([len(ids) for ids in encoded], np.int64)
+        new = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         every = np.concatenate([self.words, words])
         order = np.argsort(every)
@@ -108,8 +122,8 @@ def token_pieces(docs: DataFrame, definition: str, size: int, end_id: int) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens.of(shipped.value)
-        for batch in blocks(batches, size=4 << 20):
-            ids, offsets = tokens.encode(TextBlock(batch.column("text")))
+        for batch in blocks(batches):
+            ids, offsets = tokens.encode(TokenWords(batch.column("text")))
             rows = []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
                 own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")

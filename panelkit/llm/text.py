@@ -8,7 +8,7 @@ any stretch costs two look-ups, however long the stretch is.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,20 @@ NOT_LETTERS = (*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80))
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=8)
+_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` powers of ``base`` and of its inverse, modulo 2**64."""
-    def run(factor: int) -> np.ndarray:
-        steps = np.full(size, factor, np.uint64)
+    """At least ``size`` powers of ``base`` and of its inverse, modulo 2**64."""
+    def run(factor: int, count: int) -> np.ndarray:
+        steps = np.full(count, factor, np.uint64)
         steps[0] = 1
         return np.cumprod(steps, dtype=np.uint64)
 
-    return run(base), run(pow(base, -1, 2**64))
+    if base not in _powers or len(_powers[base][0]) < size:
+        count = max(size, BLOCK_BYTES + BLOCK_BYTES // 4)
+        _powers[base] = run(base, count), run(pow(base, -1, 2**64), count)
+    return _powers[base]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,8 +49,7 @@ class RunningHash:
     """Hashes of any stretches of ``codes``; equal stretches have equal hashes."""
 
     def __init__(self, codes: np.ndarray, base: int = BASE) -> None:
-        size = 1 << max(16, len(codes).bit_length())
-        ahead, self.back = powers(base, size)
+        ahead, self.back = powers(base, len(codes) + 1)
         self.sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * ahead[:len(codes)], dtype=np.uint64, out=self.sums[1:])
 
@@ -88,12 +92,17 @@ class TextBlock:
         space[list(self.spaces)] = True
         inside = np.zeros(len(self.data) + 2, bool)
         inside[1:-1] = ~space[self.data]
-        cut = np.zeros(len(self.data) + 1, bool)
-        cut[self.offsets] = True
+        cut = self.cuts()
         start = inside[1:] & (~inside[:-1] | cut)
         end = inside[:-1] & (~inside[1:] | cut)
         return np.flatnonzero(start), np.flatnonzero(end)
 
+    def cuts(self) -> np.ndarray:
+        """The positions that no word crosses, as flags: the borders of documents."""
+        cut = np.zeros(len(self.data) + 1, bool)
+        cut[self.offsets] = True
+        return cut
+
     @property
     def word_start(self) -> np.ndarray:
         return self._bounds[0]
