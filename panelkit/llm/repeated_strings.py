@@ -11,8 +11,9 @@ Few positions need it. Every window of the minimum length has a seed, the
 short string in it with the least hash, and equal windows have equal seeds.
 Blocks first ask which seeds occur elsewhere, with a hash of all text whose
 windows share the seed. A seed found nowhere else settles its windows as unique,
-and one with the same text everywhere as repeated. Only the windows of the
-others, mostly at the edges of copied passages, are put in suffix order.
+and text found elsewhere as repeated. Only the windows of the others, mostly at the
+edges of copied passages, are put in suffix order, with one copy of each text
+that they may match.
 
 Null and empty texts lose nothing. Repeated rows are copies of each other.
 Matches never cross documents. Strings are judged on the texts as they came.
@@ -29,8 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.llm.lookup import answers_of, distinct, documents_of, ids_of, look_up, write_blocks
 from panelkit.llm.text import TextBlock, covered
 
-SEED_BYTES = 24
-UNIQUE, SAME, MIXED = 0, 1, 2
+SEED_BYTES = 64
+#: States of a group of windows: found nowhere else; repeated as a whole; repeated as a
+#: whole, and the one that shows its windows to others; to be judged window by window.
+UNIQUE, SAME, SHOWN, MIXED = 0, 1, 2, 3
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,14 +79,23 @@ class Windows:
 
 
 def compare_seeds(seeds: np.ndarray, texts: np.ndarray, _blocks: np.ndarray) -> np.ndarray:
-    """Whether a seed is in one question only, or in several with one text or more."""
+    """The state of each group, given the seeds and texts of the groups of many blocks.
+
+    Of groups with equal texts, only one has to show its windows to the others
+    with the same seed.
+    """
     order = np.lexsort((texts, seeds))
     seed, text = seeds[order], texts[order]
-    starts = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
-    count = np.diff(np.append(starts, len(seed)))
-    same = text[starts] == text[starts + count - 1]
+    new_seed = np.append(True, seed[1:] != seed[:-1])
+    new_text = new_seed | np.append(True, text[1:] != text[:-1])
+
+    def totals(new: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.flatnonzero(new))[np.cumsum(new) - 1]
+
+    alike, variants = totals(new_text, np.ones(len(seed), int)), totals(new_seed, new_text.astype(int))
+    state = np.where(alike > 1, np.where(new_text & (variants > 1), SHOWN, SAME), np.where(variants > 1, MIXED, UNIQUE))
     found = np.empty(len(seeds), np.uint8)
-    found[order] = np.repeat(np.where(count == 1, UNIQUE, np.where(same, SAME, MIXED)), count)
+    found[order] = state
     return found
 
 
@@ -121,12 +133,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool
         _, _, which = pairs(windows)
         state = answers[which]
         again = np.bincount(which, minlength=1)[which] > 1
-        state = np.where((state == UNIQUE) & again, SAME, state)
-        return np.where(state == SAME, MIXED, state) if keep_first else state
+        state = np.where(again & (state == UNIQUE), SAME, np.where(again & (state == MIXED), SHOWN, state))
+        return np.where(state == UNIQUE, UNIQUE, MIXED) if keep_first else state
 
     def ask_windows(batch: pa.RecordBatch, answers: np.ndarray):
         windows = Windows(batch, length)
-        at = windows.starts(np.flatnonzero(state_of(windows, answers) == MIXED))
+        at = windows.starts(np.flatnonzero(state_of(windows, answers) >= SHOWN))
         keys, first, _, _ = distinct(windows.block.hashes.of(at, at + length))
         owner = np.searchsorted(windows.block.offsets, at[first], side="right") - 1
         return keys, ids_of(batch)[owner].view(np.uint64)
@@ -137,11 +149,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, keep_first: bool
                 batch = documents_of(payload)
                 windows = Windows(batch, length)
                 state = state_of(windows, answers_of(seeds))
-                at = windows.starts(np.flatnonzero(state == MIXED))
+                at = windows.starts(np.flatnonzero(state >= SHOWN))
                 _, first, which, count = distinct(windows.block.hashes.of(at, at + length))
                 answer = answers_of(found)[which]
                 again = ((answer & 1) > 0) | (np.arange(len(at)) != first[which]) if keep_first else (answer > 0) | (count[which] > 1)
-                starts = np.concatenate([at[again], windows.starts(np.flatnonzero(state == SAME))])
+                starts = np.concatenate([at[again], windows.starts(np.flatnonzero((state == SAME) | (state == SHOWN)))])
                 yield report(batch, windows.block, covered(starts, starts + length, len(windows.block.data)))
 
     def report(batch: pa.RecordBatch, block: TextBlock, gone: np.ndarray) -> pa.RecordBatch:
