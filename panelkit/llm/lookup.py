@@ -45,7 +45,7 @@ def write_blocks(docs: DataFrame) -> DataFrame:
         for batch in blocks(batches):
             sink = pa.BufferOutputStream()
             batch = batch.sort_by([("doc_id", "ascending")])
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
                 writer.write_batch(batch)
             yield pa.RecordBatch.from_pydict({"block": [number], "payload": [sink.getvalue().to_pybytes()]})
             number += 1
