@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def write_blocks(docs: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in blocks(batches):
             sink = pa.BufferOutputStream()
-            batch = batch.sort_by([("doc_id", "ascending")])
+            batch = batch.take(pc.array_sort_indices(batch.column("doc_id"), null_placement="at_start"))
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as writer:
                 writer.write_batch(batch)
             yield pa.RecordBatch.from_pydict({"block": [number], "payload": [sink.getvalue().to_pybytes()]})
