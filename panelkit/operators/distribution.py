@@ -166,7 +166,10 @@ def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], n
         F.max("_h").alias("_h"), F.max("_j").alias("_j"),
         F.max(F.when(holds_j, F.col("_v"))).alias("_vj"),
         F.max(F.when(holds_j1, F.col("_v"))).alias("_vj1"),
-    ).withColumn("_q", F.col("_vj") + (F.col("_h") - F.col("_j")) * (F.col("_vj1") - F.col("_vj")))
+    ).withColumn("_part", F.col("_h") - F.col("_j")).withColumn(
+        # Rounded the way ``percentile`` rounds, so a group's size never shows in its quantiles.
+        "_q", F.when(F.col("_vj") == F.col("_vj1"), F.col("_vj")).otherwise(
+            (F.col("_j") + 1 - F.col("_h")) * F.col("_vj") + F.col("_part") * F.col("_vj1")))
     return picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
 

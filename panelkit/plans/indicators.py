@@ -12,7 +12,7 @@ aggregates, so a hot indicator such as population costs no more than others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.row import (
@@ -321,11 +321,16 @@ def indicator_pairs(panel: DataFrame, x_code: str, y_code: str, first: int = DEC
     return xs.join(ys, "country_code").selectExpr("country_code", "income_group", f"inline(array({structs}))")
 
 
+def pearson(x: str, y: str) -> Column:
+    """Correlation of two columns; NULL where one of them never changes."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def indicator_pair_correlation(panel: DataFrame, a: str = SPENDING_CODE,
                                b: str = SECONDARY_ENROLLMENT_CODE) -> DataFrame:
     """Pearson correlation across economies of two filled indicators, per year."""
     pairs = indicator_pairs(panel, a, b)
-    return pairs.groupBy("year").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("x", "y").alias("pearson"))
+    return pairs.groupBy("year").agg(F.count(F.lit(1)).alias("n_pairs"), pearson("x", "y").alias("pearson"))
 
 
 def spending_enrollment_regression(panel: DataFrame, x_code: str = SPENDING_CODE,
@@ -336,7 +341,7 @@ def spending_enrollment_regression(panel: DataFrame, x_code: str = SPENDING_CODE
         F.count(F.lit(1)).alias("n_pairs"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
-        F.pow(F.corr("x", "y"), F.lit(2)).alias("r_squared"),
+        F.pow(pearson("x", "y"), F.lit(2)).alias("r_squared"),
     ).filter(F.col("n_pairs") >= 2)
 
 

@@ -7,7 +7,7 @@ reads a folder of such files, renames the columns and types them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,13 +26,15 @@ def clean_name(raw: str) -> str:
 
 
 def clean_names(raw_names: list[str]) -> list[str]:
-    """Clean a table's headers in order; a repeat of an earlier name gets ``_2``, ``_3``..."""
-    seen: dict[str, int] = {}
-    out = []
+    """Clean a table's headers in order; a name already taken gets the next free of ``_2``, ``_3``..."""
+    out: list[str] = []
     for raw in raw_names:
-        name = clean_name(raw)
-        seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+        name = free = clean_name(raw)
+        number = 1
+        while free in out:
+            number += 1
+            free = f"{name}_{number}"
+        out.append(free)
     return out
 
 
@@ -42,22 +44,19 @@ def clean_header_table(headers: DataFrame, table_col: str = "source_table",
     """The same rule as ``clean_names`` over a table of headers, one row per
     (table, position, raw name), evaluated by Spark.
 
-    Repeats are numbered by position within their table and cleaned name.
+    Names are given out by position within their table.
     """
     base = F.regexp_replace(F.lower(F.col(raw_col)), r"[^\p{L}\p{N}]+", "_")
     base = F.regexp_replace(base, r"^_+|_+$", "")
     base = F.when(base.rlike("^[0-9]"), F.concat(F.lit("x"), base)).otherwise(base)
-    repeat = Window.partitionBy(table_col, "_base").orderBy(position_col)
+    row = F.struct(F.col(position_col).alias("position"), base.alias("base"), F.struct(*headers.columns).alias("row"))
+    named = F.expr("""aggregate(rows, cast(array() AS array<string>), (taken, r) -> array_append(taken, element_at(
+        filter(transform(sequence(1, size(taken) + 1), i -> if(i = 1, r.base, concat(r.base, '_', i))),
+               name -> NOT array_contains(taken, name)), 1)))""")
     return (
-        headers.withColumn("_base", base)
-        .withColumn("_nth", F.row_number().over(repeat))
-        .withColumn(
-            out_col,
-            F.when(F.col("_nth") == 1, F.col("_base")).otherwise(
-                F.concat(F.col("_base"), F.lit("_"), F.col("_nth").cast("string"))
-            ),
-        )
-        .drop("_base", "_nth")
+        headers.groupBy(table_col).agg(F.array_sort(F.collect_list(row)).alias("rows"))
+        .select(F.explode(F.arrays_zip("rows", named.alias("name"))).alias("header"))
+        .select("header.rows.row.*", F.col("header.name").alias(out_col))
     )
 
 
@@ -67,7 +66,8 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType | None
 
     Quoted fields may hold doubled quotes and line breaks (``multi_line``; turn it
     off for very large files so each file can be split across tasks). ``NA`` and
-    empty fields are missing, text is trimmed. ``schema`` names columns by their
+    empty fields are missing, text is trimmed. Files whose columns come in another
+    order than in the first one are refused. ``schema`` names columns by their
     cleaned names; a listed column is cast to its type, and a value that does not
     parse fails the job instead of turning silently into NULL. Without a schema,
     ``infer_schema`` lets Spark guess types; otherwise columns stay text.
@@ -82,6 +82,7 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType | None
         .option("ignoreTrailingWhiteSpace", True)
         .option("inferSchema", bool(infer_schema and schema is None))
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .csv(path)
     )
     df = raw.toDF(*clean_names(raw.columns))
