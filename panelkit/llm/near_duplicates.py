@@ -5,8 +5,10 @@ similarity of at least 0.8. Texts with equal sets are one node, however many
 copies there are. A forest of prefix tries finds the candidates: each tree
 files a node under a row of MinHash values, and nodes that share the first few
 of them meet. The shared prefix is shortened until the trees together reach the
-wanted recall at the threshold; candidates are then compared run by run. Links
-join nodes into classes.
+wanted recall at the threshold. Nodes that candidates connect form a group, in
+which all pairs are compared run by run. Links join nodes into classes. Pairs are
+never rows: small cells of a group compare their nodes and return one link and
+the number of links for each, so a group of n near copies costs n rows a part.
 
 A text of one to four words is a single run. Texts without words, null ones
 included, resemble nothing and are classes of their own. Repeated rows count as
@@ -29,6 +31,8 @@ WIDTH, THRESHOLD, RECALL, TREES, DEPTH = 5, 0.8, 0.99, 20, 12
 #: Bits of a 128-bit sketch in which candidates may differ. At the threshold 13 differ
 #: on average; more than 30 differ for about one pair in two million.
 SKETCH_BITS, SKETCH_LIMIT = 128, 30
+#: Large groups are compared part by part; a part has about so many nodes and word runs.
+PART_NODES, PART_RUNS = 128, 1_000_000
 SKETCH = np.random.default_rng(3).integers(1, 2**63, (DEPTH * TREES + SKETCH_BITS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -91,20 +95,70 @@ def signatures(docs: DataFrame, width: int, prefix: int) -> DataFrame:
         run, "key long, node long, size long, low long, high long, labels array<long>")
 
 
+def in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each part of their group that theirs has to meet.
+
+    A group of ``parts`` parts becomes cells, each of two parts or one with itself,
+    so that every pair of the group meets in a cell and no cell is large.
+    """
+    return (rows.withColumn("part", F.expr("cast(pmod(node, parts) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, cast(parts as int) - 1)")))
+            .withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other")).drop("other", "parts"))
+
+
+def roots_of(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The smallest of ``count`` members that each can reach over the links from x to y."""
+    root = np.arange(count)
+    while True:
+        least, after = np.minimum(root[x], root[y]), root.copy()
+        np.minimum.at(after, x, least)
+        np.minimum.at(after, y, least)
+        after = after[after]
+        if (after == root).all():
+            return root
+        root = after
+
+
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of nodes that share a prefix in some tree and can reach the threshold."""
-    filed = nodes.select(F.explode("labels").alias("label"), "node", "size", "low", "high")
-    a, b = filed.alias("a"), filed.alias("b")
-    possible = F.expr(f"""a.node < b.node AND least(a.size, b.size) >= {threshold} * greatest(a.size, b.size)
-        AND bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high) <= {SKETCH_LIMIT}""")
-    return (a.join(b, (F.col("a.label") == F.col("b.label")) & possible)
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    """Links that connect all nodes which share a prefix in some tree and can reach the threshold.
 
+    The pairs stay in their cell; it returns one link for each node that has a partner.
+    """
+    filed = nodes.select(F.explode("labels").alias("label"), "node", "size", "low", "high")
+    shared = filed.groupBy("label").count().where("count > 1").selectExpr("label", f"ceil(count / {PART_NODES}) parts")
+    cells = (in_cells(filed.join(shared, "label")).repartition("label", "a", "b").groupBy("label", "a", "b")
+             .agg(F.collect_list(F.struct("node", "part", "size", "low", "high")).alias("members")))
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs whose sets of runs have the wanted similarity, counted exactly."""
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-              .join(nodes.select("node", "key"), "node"))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            node, part, size, low, high = (c.to_numpy() for c in members.flatten().flatten())
+            low, high = low.view(np.uint64), high.view(np.uint64)
+            ends = np.concatenate([[0], np.cumsum(members.value_lengths().to_numpy())]).tolist()
+            links = []
+            for start, end, a, b in zip(ends[:-1], ends[1:], *(batch.column(c).to_pylist() for c in "ab"), strict=True):
+                x, y = (np.flatnonzero(part[start:end] == p) + start for p in (a, b))
+                differ = np.bitwise_count(low[x][:, None] ^ low[y]) + np.bitwise_count(high[x][:, None] ^ high[y])
+                near = differ <= SKETCH_LIMIT
+                near &= np.minimum(size[x][:, None], size[y]) >= threshold * np.maximum(size[x][:, None], size[y])
+                i, j = np.nonzero(near)
+                root = roots_of(end - start, x[i] - start, y[j] - start)
+                linked = np.flatnonzero(root != np.arange(end - start))
+                links.append(np.stack([node[start + linked], node[start + root[linked]]]))
+            a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    return cells.select("a", "b", "members").mapInArrow(run, "a long, b long").distinct()
+
+
+def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Per node and cell of its group: a node it is linked to, and how many rows its links lead to.
+
+    Within a group of candidates all pairs are compared, run by run.
+    """
+    wanted = groups.join(nodes.select("node", "key", "size", "copies"), "node").checkpoint()
+    parts = wanted.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / PART_NODES), F.ceil(F.sum("size") / PART_RUNS)).alias("parts"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -112,21 +166,33 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, th
             own = [np.unique(keys[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "runs": pa.array(own, pa.binary())})
 
-    texts = docs.join(wanted, "key").select("node", "text").mapInArrow(sets, "node long, runs binary")
-    texts = texts.dropDuplicates(["node"]).checkpoint()
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(common >= threshold * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("runs").alias("x")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("runs").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    texts = docs.join(wanted.select("node", "key"), "key").select("node", "text").mapInArrow(sets, "node long, runs binary")
+    placed = wanted.select("node", "root", "copies").join(parts, "root")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        node, part, copies = (cell.column(c).to_numpy() for c in ("node", "part", "copies"))
+        runs = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell.column("runs")]
+        size = np.array([len(r) for r in runs])
+        codes = np.unique(np.concatenate(runs), return_inverse=True)[1]
+        runs, held = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(codes), bool)
+        a, b = cell.column("a")[0].as_py(), cell.column("b")[0].as_py()
+        others, links = np.flatnonzero(part == b), [np.zeros((2, 0), np.int64)]
+        for x in np.flatnonzero(part == a):
+            y = others[others > x] if a == b else others
+            y = y[np.minimum(size[x], size[y]) >= threshold * np.maximum(size[x], size[y])]
+            if len(y):
+                held[runs[x]] = True
+                common = np.add.reduceat(held[np.concatenate([runs[k] for k in y])], np.cumsum(size[y]) - size[y], dtype=np.int64)
+                held[runs[x]] = False
+                y = y[common + 1e-9 >= threshold * (size[x] + size[y] - common)]
+                links.append(np.stack([np.full(len(y), x), y]))
+        x, y = np.concatenate(links, axis=1)
+        linked = np.bincount(x, copies[y], len(node)) + np.bincount(y, copies[x], len(node))
+        some = np.flatnonzero(linked)
+        return pa.table({"a": node[some], "b": node[roots_of(len(node), x, y)[some]], "linked": linked[some].astype(np.int64)})
+
+    return (in_cells(texts.dropDuplicates(["node"]).join(placed, "node")).groupBy("root", "a", "b")
+            .applyInArrow(compare, "a long, b long, linked long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -159,11 +225,11 @@ def near_duplicate_classes(docs: DataFrame, width: int = WIDTH, threshold: float
     signed = signatures(keyed, width, prefix_length(threshold, recall)).checkpoint()
     nodes = signed.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *(
         F.first(c).alias(c) for c in ("size", "low", "high", "labels"))).checkpoint()
-    links = verified(candidates(nodes, threshold), nodes, keyed, width, threshold).checkpoint()
+    groups = components(candidates(nodes, threshold))
+    links = verified(groups, nodes, keyed, width, threshold).checkpoint()
 
     copies = nodes.select("node", "copies")
-    both = links.select("a", "b").union(links.select("b", "a"))
-    linked = (both.join(copies, both.b == copies.node).groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("linked")))
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
     placed = (copies.join(linked, "node", "left").join(components(links), "node", "left")
               .select("node", F.coalesce("root", "node").alias("root"),
                       (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
