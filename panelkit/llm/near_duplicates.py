@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import WORD_BASE, RunningHash, TextBlock, blocks, mix
@@ -31,8 +31,9 @@ WIDTH, THRESHOLD, RECALL, TREES, DEPTH = 5, 0.8, 0.99, 20, 12
 #: Bits of a 128-bit sketch in which candidates may differ. At the threshold 13 differ
 #: on average; more than 30 differ for about one pair in two million.
 SKETCH_BITS, SKETCH_LIMIT = 128, 30
-#: Large groups are compared part by part; a part has about so many nodes and word runs.
-PART_NODES, PART_RUNS = 128, 1_000_000
+#: Large groups are compared part by part. A part has about so many sketches, or so many
+#: nodes with so many word runs.
+PART_SKETCHES, PART_NODES, PART_RUNS = 512, 128, 1_000_000
 SKETCH = np.random.default_rng(3).integers(1, 2**63, (DEPTH * TREES + SKETCH_BITS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -125,9 +126,9 @@ def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
     The pairs stay in their cell; it returns one link for each node that has a partner.
     """
     filed = nodes.select(F.explode("labels").alias("label"), "node", "size", "low", "high")
-    shared = filed.groupBy("label").count().where("count > 1").selectExpr("label", f"ceil(count / {PART_NODES}) parts")
+    shared = filed.groupBy("label").count().where("count > 1").selectExpr("label", f"ceil(count / {PART_SKETCHES}) parts")
     cells = (in_cells(filed.join(shared, "label")).repartition("label", "a", "b").groupBy("label", "a", "b")
-             .agg(F.collect_list(F.struct("node", "part", "size", "low", "high")).alias("members")))
+             .agg(F.sort_array(F.collect_list(F.struct("node", "part", "size", "low", "high"))).alias("members")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +149,7 @@ def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
             a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    return cells.select("a", "b", "members").mapInArrow(run, "a long, b long").distinct()
+    return cells.select("a", "b", "members").mapInArrow(run, "a long, b long").distinct().checkpoint()
 
 
 def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
@@ -170,6 +171,7 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
     placed = wanted.select("node", "root", "copies").join(parts, "root")
 
     def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("node")
         node, part, copies = (cell.column(c).to_numpy() for c in ("node", "part", "copies"))
         runs = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell.column("runs")]
         size = np.array([len(r) for r in runs])
@@ -195,13 +197,24 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
             .applyInArrow(compare, "a long, b long, linked long"))
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, but lead from each to its smallest neighbour only.
+
+    The other neighbours are linked to that one instead, which many nodes have in common.
+    """
+    least = links.withColumn("least", F.min("b").over(Window.partitionBy("a")))
+    return (links.groupBy("a").agg(F.min("b").alias("b"))
+            .union(least.where("b != least").select("b", "least").distinct()).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as ``node`` and ``root``.
 
     Every round takes the smallest root among the neighbours and then the root
     of that root, so long chains shorten by half each time.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
+    links = contracted(links.select("a", "b")).checkpoint()
+    both = links.union(links.select("b", "a")).distinct().checkpoint()
     roots = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")).checkpoint()
     while True:
         near = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("near"))

@@ -87,6 +87,23 @@ def test_near_duplicate_classes(docs):
     assert len(kept) == 20 + 1 + 2 + 2 + 1 + 1 and {25, 26, 27, 29} <= set(kept)
 
 
+def test_links_of_a_group_larger_than_a_part(spark):
+    draw = random.Random(8)
+    base = [draw.choice(WORDS) + str(k) for k in range(60)]
+    rows = []
+    for i in range(300):
+        own = list(base)
+        own[draw.randrange(60)] = f"own{i}"
+        rows.append((i, " ".join(own)))
+    rows += [(300, " ".join(reversed(base))), (301, None)]
+    runs = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in rows for w in [words(t)]}
+    near = lambda a, b: 5 * len(a & b) >= 4 * len(a | b) > 0
+    expected = {i: sum(near(runs[i], runs[j]) for j in runs if j != i) for i in runs}
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in found} == expected
+    assert {r.class_id for r in found} == {0, 300, 301}
+
+
 def test_benchmark_passages_and_short_items(spark, docs, texts):
     items = [(1, re.sub("[a-z]", lambda m: m[0].upper(), texts[25][1])), (2, "One, two!"), (3, None), (4, "")]
     found = benchmark_overlap.benchmark_hits(docs, spark.createDataFrame(items, "item_id int, text string"))
