@@ -14,7 +14,7 @@ from panelkit.functions.labels import category_position, label_codes
 from panelkit.functions.row import latest_value, percent_of
 from panelkit.operators.aggregate import missing_cell_percent, with_band
 from panelkit.operators.distribution import box_outliers, box_summary, histogram, stored_values
-from panelkit.operators.joins import complete_categories, focal_value
+from panelkit.operators.joins import complete_categories, focal_value, join_indicators
 from panelkit.operators.window import lag_abs_change
 from panelkit.plans.panel import filled_long, filled_wide, group_trend
 from panelkit.vocabulary import (
@@ -119,11 +119,8 @@ def spending_per_capita(panel: DataFrame, first: int = DECADE[0], last: int = DE
     period = year_columns(first, last)
     spend = filled_wide(_rows(panel, [SPENDING_CODE]), first, last)
     gdp = filled_wide(_rows(panel, [GDP_PER_CAPITA_CODE]), first, last)
-    s = spend.select("country_code", "income_group", *[F.col(c).alias(f"s_{c}") for c in period])
-    g = gdp.select("country_code", *[F.col(c).alias(f"g_{c}") for c in period])
-    pairs = s.join(g, "country_code")
-    structs = ", ".join(f"struct({int(c[1:])} AS year, `s_{c}` AS gdp_percent, `g_{c}` AS gdp_per_capita)"
-                        for c in period)
+    pairs = join_indicators(spend.drop("indicator_code"), gdp.select("country_code", *period), ["country_code"], ("_spent", "_gdp"))
+    structs = ", ".join(f"struct({int(c[1:])} AS year, {c}_spent AS gdp_percent, {c}_gdp AS gdp_per_capita)" for c in period)
     return pairs.selectExpr("country_code", "income_group", f"inline(array({structs}))").select(
         "country_code", "year", "income_group", "gdp_percent", "gdp_per_capita",
         percent_of("gdp_percent", "gdp_per_capita").alias("gdp_spent_per_capita"),

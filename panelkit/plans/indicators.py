@@ -22,6 +22,7 @@ from panelkit.functions.row import (
     latest_value,
     line_fit,
     line_moments,
+    period_from_name,
     period_of,
     row_null_count,
 )
@@ -96,21 +97,18 @@ def indicator_coverage_by_year(panel: DataFrame) -> DataFrame:
     """Economies reporting each indicator per year, observed and after filling,
     and the number of cleaned rows behind them.
 
-    Distinct economies are counted by first reducing to one row per
-    (indicator, year, economy), a shuffle keyed on all three, so no single
-    indicator is gathered in one task.
+    Filling leaves no gap in a row with any value, so every economy with such a
+    row counts as filled in all years. Rows are first reduced to one per
+    (indicator, economy), all years side by side, so no single indicator is
+    gathered in one task.
     """
-    cells = filled_cells(panel)
-    per_economy = cells.groupBy("indicator_code", "year", "country_code").agg(
-        F.max(F.col("observed").cast("int")).alias("_obs"),
-        F.max(F.col("value").isNotNull().cast("int")).alias("_fill"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    return per_economy.groupBy("indicator_code", "year").agg(
-        F.sum("_obs").cast("long").alias("n_observed"),
-        F.sum("_fill").cast("long").alias("n_filled"),
-        F.sum("_rows").cast("long").alias("n_series"),
-    )
+    present = [F.max(F.col(c).isNotNull().cast("int")).alias(c) for c in DECADE_COLUMNS]
+    per_economy = panel.filter(any_present(DECADE_COLUMNS)).groupBy("indicator_code", "country_code").agg(
+        *present, F.count(F.lit(1)).alias("_rows"))
+    per_indicator = per_economy.groupBy("indicator_code").agg(
+        *[F.sum(c).alias(c) for c in DECADE_COLUMNS], F.count(F.lit(1)).alias("n_filled"), F.sum("_rows").alias("n_series"))
+    return per_indicator.unpivot(["indicator_code", "n_filled", "n_series"], DECADE_COLUMNS, "_period", "n_observed").select(
+        "indicator_code", period_from_name("_period").alias("year"), "n_observed", "n_filled", "n_series")
 
 
 def income_group_counts(panel: DataFrame) -> DataFrame:
@@ -177,7 +175,8 @@ def top_movers(panel: DataFrame, year: int = DECADE[1], k: int = 10) -> DataFram
     with a partial top-k in each task before the shuffle, so a hot indicator
     sends at most ``k`` rows per task.
     """
-    yoy = series_yoy_change(panel).filter(F.col("year") == year)
+    value, before = F.col(f"x{year}"), F.col(f"x{year - 1}")
+    yoy = filled_wide(panel, *DECADE).select(*SERIES_IDS, value.alias("value"), F.abs(value - before).alias("abs_change"))
     order = Window.partitionBy("indicator_code").orderBy(
         F.col("abs_change").desc_nulls_last(), F.col("country_code").asc(), F.col("value").asc())
     ranked = yoy.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
@@ -203,12 +202,13 @@ def focal_gap_to_groups(panel: DataFrame) -> DataFrame:
     """Distance of the focal economy's filled value from each peer group's mean,
     in units and in standard deviations."""
     stats = group_mean_sd(filled_long(panel, *DECADE), ["income_group", "indicator_code", "year"], "value")
-    focal = stats.filter(F.col("income_group") == FOCAL_LABEL).select(
-        "indicator_code", "year", F.col("mean").alias("focal_value"))
-    peers = stats.filter(F.col("income_group").isin(PEER_GROUPS)).select(
-        "indicator_code", "year", "income_group", F.col("mean").alias("group_mean"), F.col("sd").alias("group_sd"))
+    focal = F.max(F.when(F.col("income_group") == FOCAL_LABEL, F.col("mean"))).over(
+        Window.partitionBy("indicator_code", "year"))
+    peers = stats.withColumn("focal_value", focal).filter(
+        F.col("income_group").isin(PEER_GROUPS) & F.col("focal_value").isNotNull()
+    ).withColumnsRenamed({"mean": "group_mean", "sd": "group_sd"})
     gap = F.col("focal_value") - F.col("group_mean")
-    return peers.join(focal, ["indicator_code", "year"]).select(
+    return peers.select(
         "indicator_code", "year", "income_group", "focal_value", "group_mean", "group_sd",
         gap.alias("gap"),
         F.when(F.col("group_sd").isNotNull() & (F.col("group_sd") != 0), gap / F.col("group_sd")).alias("z"),
@@ -356,23 +356,27 @@ def income_share_ratio(panel: DataFrame, high: str = HIGHEST_SHARE_CODE, low: st
 
 # -- data quality and modelled gaps ------------------------------------------------
 
-def unit_slip_candidates(panel: DataFrame, factor: float = 100.0, min_values: int = 5,
-                         accuracy: int = 1000) -> DataFrame:
-    """Observed cells far above the rest of their indicator and year.
+def unit_slip_candidates(panel: DataFrame, factor: float = 100.0, accuracy: int = 1000) -> DataFrame:
+    """Observed cells more than ``factor`` times as high as they should be.
 
-    A cell is a candidate when its (indicator, year) has at least
-    ``min_values`` observed values, a positive median, and the cell exceeds
-    ``factor`` times that median; a thousandfold unit slip clears this easily.
-    The median comes from a mergeable sketch, so a hot indicator is not
-    gathered in one task. ``corrected_value`` is the value divided by 1000.
+    A cell is measured against the median of the other cells of its own series,
+    so that large economies don't stand out; a thousandfold unit slip clears the
+    factor easily. The only cell of a series is measured against the median of
+    its indicator and year, which comes from a mergeable sketch. Cells whose
+    typical value isn't positive are never candidates. ``corrected_value`` is the
+    value divided by 1000.
     """
-    cells = long_cells(panel).filter(F.col("value").isNotNull())
-    typical = cells.groupBy("indicator_code", "year").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx("value", 0.5, accuracy).alias("typical_value"))
-    flagged = join_summary(cells, typical.filter((F.col("n_values") >= min_values) & (F.col("typical_value") > 0)),
-                           ["indicator_code", "year"])
-    return flagged.filter(F.col("value") > F.lit(factor) * F.col("typical_value")).select(
+    def median_without(col: str) -> str:
+        others = f"sort_array(array_compact(array({', '.join(c for c in DECADE_COLUMNS if c != col)})))"
+        middle = lambda shift: f"try_element_at({others}, int((size({others}) + {shift}) div 2))"
+        return f"IF(size({others}) > 0, ({middle(1)} + {middle(2)}) / 2, NULL)"
+
+    structs = ", ".join(f"struct({period_of(c)} AS year, {c} AS value, {median_without(c)} AS own)" for c in DECADE_COLUMNS)
+    cells = panel.selectExpr(*SERIES_IDS, f"inline(array({structs}))").filter(F.col("value").isNotNull())
+    common = cells.groupBy("indicator_code", "year").agg(F.percentile_approx("value", 0.5, accuracy).alias("common"))
+    measured = join_summary(cells, common, ["indicator_code", "year"]).withColumn("typical_value", F.coalesce("own", "common"))
+    high = (F.col("typical_value") > 0) & (F.col("value") > F.lit(factor) * F.col("typical_value"))
+    return measured.filter(high).select(
         "country_code", "income_group", "indicator_code", "year", "value", "typical_value",
         (F.col("value") / F.col("typical_value")).alias("ratio"),
         (F.col("value") / F.lit(1000.0)).alias("corrected_value"),

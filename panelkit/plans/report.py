@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.labels import number_text
+from panelkit.functions.labels import format_value
 from panelkit.functions.row import row_null_count
 from panelkit.operators.aggregate import share_percent
 from panelkit.plans import education as edu
@@ -76,7 +76,7 @@ def report_messages(figures: DataFrame) -> DataFrame:
     the four missing shares carry a ``%`` sign.
     """
     percent = F.col("figure").isin([f for f, _, is_pct in FIGURES if is_pct])
-    text = F.when(percent, F.concat(number_text("value"), F.lit("%"))).otherwise(number_text("value"))
+    text = F.when(percent, format_value("value", suffix="%")).otherwise(format_value("value"))
     lead = F.coalesce(*[F.when(F.col("figure") == f, F.lit(words)) for f, words, _ in FIGURES])
     return figures.withColumn("number_text", text).select(
         "figure", "number_text",

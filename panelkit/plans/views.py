@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.row import period_from_name, row_null_count
+from panelkit.operators.aggregate import missing_percent
 from panelkit.operators.reshape import drop_empty_rows, focal_group, rename_column, select_range
 from panelkit.operators.window import fill_down_up_long
-from panelkit.plans.panel import clean_panel
+from panelkit.plans.education import child_employment_values
+from panelkit.plans.panel import clean_panel, long_panel
 from panelkit.sources.tables import load_economies, load_facts
 from panelkit.vocabulary import (
+    CHILD_EMPLOYMENT_CODE,
     DECADE,
     ENROLLMENT_CODES,
     FOCAL_CODE,
     FOCAL_LABEL,
+    RECENT,
     SECONDARY_ENROLLMENT_CODE,
     year_columns,
 )
@@ -27,9 +31,10 @@ from panelkit.vocabulary import (
 DECADE_COLUMNS = year_columns(*DECADE)
 
 
-def decade_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts' codes and the columns positioned from 2010 to 2019."""
-    return select_range(load_facts(spark, data_dir), "x2010", "x2019", before=["country_code", "indicator_code"])
+def decade_columns(spark: SparkSession, data_dir: str, indicators: list[str] | None = None) -> DataFrame:
+    """The facts' codes and the columns positioned from 2010 to 2019; with
+    ``indicators``, only those series are read."""
+    return select_range(load_facts(spark, data_dir, indicators), "x2010", "x2019", before=["country_code", "indicator_code"])
 
 
 def economy_group_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +45,13 @@ def economy_group_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def focal_secondary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal economy's secondary-enrollment rows of the facts (equality filters)."""
-    facts = decade_columns(spark, data_dir)
-    return facts.filter((F.col("country_code") == FOCAL_CODE) & (F.col("indicator_code") == SECONDARY_ENROLLMENT_CODE))
+    facts = decade_columns(spark, data_dir, [SECONDARY_ENROLLMENT_CODE])
+    return facts.filter(F.col("country_code") == FOCAL_CODE)
 
 
 def enrollment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts rows of the three enrollment series (a set filter)."""
-    return decade_columns(spark, data_dir).filter(F.col("indicator_code").isin(ENROLLMENT_CODES))
+    return decade_columns(spark, data_dir, ENROLLMENT_CODES)
 
 
 def non_empty_decade_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +100,11 @@ def row_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_child_employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned child-employment row's latest 2015-2019 value; rows without one dropped."""
-    from panelkit.plans.education import child_employment_values
+    facts = load_facts(spark, data_dir, [CHILD_EMPLOYMENT_CODE])
+    return child_employment_values(clean_panel(facts, load_economies(spark, data_dir)))
 
-    return child_employment_values(clean_panel(load_facts(spark, data_dir), load_economies(spark, data_dir)))
+
+def missing_enrollment_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in the long form of the enrollment series, 2015-2019."""
+    panel = clean_panel(load_facts(spark, data_dir, ENROLLMENT_CODES), load_economies(spark, data_dir))
+    return missing_percent(long_panel(panel, *RECENT), "value")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators.distribution import exact_quantiles
-from panelkit.plans.indicators import pearson
+from panelkit.plans.indicators import pearson, unit_slip_candidates
 from panelkit.sources.csv import clean_header_table, clean_names, read_headed_csv
 from panelkit.sources.sinks import create_empty, write_table
 
@@ -19,6 +19,20 @@ def test_correlation_without_variance_is_null(spark):
     assert {r.g: r.r for r in found.collect()} == {1: None, 2: None, 3: None, 4: pytest.approx(1.0)}
 
 
+def test_unit_slips_stand_out_from_their_own_series(spark):
+    def row(code, indicator, values):
+        return (code, "High income", indicator, *[values.get(y) for y in range(2010, 2020)])
+
+    large = {y: 5e9 for y in range(2010, 2020)}
+    panel = spark.createDataFrame([
+        row("A", "pop", large), row("B", "pop", {2010: 3.0, 2011: 4000.0, 2012: 5.0}), row("C", "pop", {2011: 2.0}),
+        row("D", "rare", {2013: 7.0, 2014: 7000.0}), row("E", "alone", {2013: 9e9}), row("F", "pop", {2018: 0.0, 2019: 8.0}),
+    ], "country_code string, income_group string, indicator_code string, "
+       + ", ".join(f"x{y} double" for y in range(2010, 2020)))
+    found = unit_slip_candidates(panel).select("country_code", "year", "typical_value", "corrected_value").collect()
+    assert sorted(map(tuple, found)) == [("B", 2011, 4.0, 4.0), ("D", 2014, 7.0, 7.0)]
+
+
 def test_taken_names_get_the_next_free_suffix(spark):
     raw = ["a", "a_2", "a", "A", "2010"]
     expected = ["a", "a_2", "a_3", "a_4", "x2010"]

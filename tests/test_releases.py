@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import releases as rel
@@ -59,10 +60,29 @@ def test_rerun_changes_nothing(spark, odd, scratch):
     store = CellStore(spark, os.path.join(scratch, "cells"), indicator_parts=3, economy_parts=2)
     store.create(rel.base_cells(facts)).merge(feed)
     first = rows(store.cells())
+    files = sorted(spark.read.parquet(f"{scratch}/cells/cells").inputFiles())
     store.merge(feed)
+    assert sorted(spark.read.parquet(f"{scratch}/cells/cells").inputFiles()) == files
     assert rows(store.cells()) == first == rows(rel.apply_releases(facts, feed))
 
 
+def test_a_merge_that_breaks_off_loses_nothing(spark, odd, scratch, monkeypatch):
+    facts, feed = load_facts(spark, odd), load_releases(spark, odd)
+    store = CellStore(spark, os.path.join(scratch, "cells"), indicator_parts=3).create(rel.base_cells(facts))
+    before = rows(store.cells())
+
+    def stop(*_):
+        raise OSError("stopped before the new versions are listed")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_publish", stop)
+        with pytest.raises(OSError):
+            store.merge(feed)
+    assert rows(store.cells()) == before
+    store.merge(feed)
+    assert rows(store.cells()) == rows(rel.apply_releases(facts, feed))
+
+
 def test_stream_with_restart_equals_batch(spark, sf001, scratch):
     facts = load_facts(spark, sf001)
     expected = rows(rel.apply_releases(facts, load_releases(spark, sf001)))
@@ -126,7 +146,10 @@ def test_stream_missing_share_equals_batch(spark, sf001, scratch):
     facts, economies = load_facts(spark, sf001), load_economies(spark, sf001)
     feed = load_releases(spark, sf001)
     touched = rel.normalized_feed(feed).select("indicator_code").distinct()
-    expected = rows(missing_share_from_cells(rel.apply_releases(facts, feed), economies, touched))
+    merged = rel.apply_releases(facts, feed)
+    listed = missing_share_from_cells(merged, economies).select("indicator_code").union(touched).distinct()
+    assert listed.count() > touched.count()
+    expected = rows(missing_share_from_cells(merged, economies, listed))
     feed_dir = os.path.join(scratch, "feed")
     os.makedirs(feed_dir)
     for f in split_feed(spark, sf001, os.path.join(scratch, "staging"), parts=3):
