@@ -4,10 +4,11 @@ Documents are cut only if they exceed a sequence. How the pieces share
 sequences depends on nothing but how many there are of each length, and there
 are no more lengths than tokens in a sequence. So the plan is made on that
 small table of counts: around the longest remaining piece, a branch-and-bound
-search tries fillings of the rest of the sequence, larger pieces first, starts
-from the best fit and drops every branch that cannot waste less. A filling is
-then repeated for as long as its lengths last. The pieces, numbered within
-their length, look up their places in the plan.
+search fills the rest of the sequence, larger pieces first. It knows which sums
+the smaller pieces can still make, and so drops every branch that would waste
+more than the best filling. A filling is then repeated for as long as its
+lengths last. The pieces, numbered within their length, look up their places in
+the plan.
 
 Null and empty texts are pieces of one token, the end mark. Repeated rows are
 packed each on their own.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -139,29 +141,50 @@ def token_pieces(docs: DataFrame, definition: str, size: int, end_id: int) -> Da
         run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(left: np.ndarray, room: int, tries: int = 2000) -> list[int]:
-    """Lengths, longest first, that fill ``room`` best, given how many of each are left.
+def best_filling(left: np.ndarray, room: int) -> list[int]:
+    """Lengths, longest first, that fill ``room`` with the least waste, given how many of each are left.
 
-    The search follows at most ``tries`` branches and keeps the best filling so far.
+    Among equally good fillings the one with the larger pieces first is taken.
     """
-    taken = np.zeros(len(left), np.int32)
-    best, waste = [], room
-
-    def extend(room: int, longest: int, chosen: list[int]) -> None:
-        nonlocal best, waste, tries
-        if room < waste:
-            best, waste = list(chosen), room
-        length = min(room, longest)
-        while length > 0 and waste > 0 and tries > 0:
-            if left[length] > taken[length]:
-                tries -= 1
-                taken[length] += 1
-                extend(room - length, length, [*chosen, length])
-                taken[length] -= 1
-            length -= 1
-
-    extend(room, room, [])
-    return best
+    lengths = np.flatnonzero(left[:room + 1]).tolist()
+    sums = [1]
+
+    def can_make(total: int, i: int) -> bool:
+        """Whether pieces of the ``i`` shortest lengths can add up to ``total``.
+
+        Bit s of sums[i] answers that for the total s; the list grows when asked.
+        """
+        i = min(i, bisect_right(lengths, total))
+        while len(sums) <= i:
+            length, reached, step = lengths[len(sums) - 1], sums[-1], 1
+            count = min(int(left[length]), room // length)
+            while count:
+                step = min(step, count)
+                reached |= (reached << (step * length)) & ((1 << (room + 1)) - 1)
+                count, step = count - step, 2 * step
+            sums.append(reached)
+        return bool((sums[i] >> total) & 1)
+
+    def fill(total: int) -> list[int] | None:
+        """The pieces that add up to ``total``, or None if none do."""
+        filling, i = [], len(lengths)
+        while total:
+            i = min(i, bisect_right(lengths, total)) - 1
+            if i < 0:
+                return None
+            length = lengths[i]
+            count = min(int(left[length]), total // length)
+            while count and not can_make(total - count * length, i):
+                count -= 1
+            filling += [length] * count
+            total -= count * length
+        return filling
+
+    full = fill(room)
+    if full is not None:
+        return full
+    can_make(room, len(lengths))
+    return fill(sums[-1].bit_length() - 1)
 
 
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:

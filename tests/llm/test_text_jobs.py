@@ -149,6 +149,14 @@ def test_plan_finds_full_sequences():
     assert packing.plan_sequences({6: 2, 4: 1, 3: 1, 1: 1}, 10) == [([6, 4], 1), ([6, 3, 1], 1)]
 
 
+def test_thousands_of_tiny_pieces_fill_their_sequences(spark):
+    docs = spark.range(10_000).selectExpr("id doc_id", "cast(null as string) text")
+    rows = packing.pack_documents(docs).groupBy("sequence_id").count().orderBy("sequence_id").collect()
+    assert [r["count"] for r in rows] == [4096, 4096, 1808]
+    plan = packing.plan_sequences({3000: 1, 2: 400, 3: 99, 1: 1}, 4096)
+    assert [(sum(filling), times) for filling, times in plan] == [(4096, 1), (2, 1)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choices(WORDS, k=40) + ["nastyword"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(900)]
