@@ -86,7 +86,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
                   .select("doc_id", "key", "passage", "length", "width", (F.col("at") - F.col("shift")).alias("start"), "keys"))
     wanted = candidates.select("doc_id", "key", "passage", "length", "width", "start", F.size("keys").alias("needed"),
                                F.posexplode("keys").alias("step", "shingle")).withColumn("at", F.expr("start + step"))
-    matched = (wanted.join(places, ["doc_id", "key", "width", "at", "shingle"])
+    held = places.withColumnRenamed("doc_id", "held_id")
+    matched = (wanted.join(held, ["key", "width", "at", "shingle"]).where(F.col("doc_id").eqNullSafe(F.col("held_id")))
                .groupBy("doc_id", "key", "passage", "length", "start", "needed").count().where("count = needed"))
 
     hit = (matched.select("doc_id", "key", F.explode(F.expr("sequence(start, start + length - 1)")).alias("at")).distinct()

@@ -114,6 +114,15 @@ def test_benchmark_passages_and_short_items(spark, docs, texts):
     assert empty.count() == len(texts) and empty.where("n_hit > 0").isEmpty()
 
 
+def test_benchmark_passages_in_rows_without_an_id(spark, texts):
+    base = texts[20][1]
+    docs = spark.createDataFrame([(None, base), (1, base), (None, texts[0][1]), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, base)], "item_id int, text string")
+    hits = benchmark_overlap.benchmark_hits(docs, items).select("doc_id", "n_hit").collect()
+    assert as_text(hits) == as_text([(None, 80), (1, 80), (None, 0), (None, 0)])
+    assert as_text(benchmark_overlap.drop_contaminated(docs, items).collect()) == as_text([(None, texts[0][1]), (None, None)])
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "Mail an.na+x@mail.example.org, 10.0.0.255 or 10.0.0.256, 4111 1111 1111 1111, +1 (555) 010-9999."
     spans = personal_data.strict_spans(text)
