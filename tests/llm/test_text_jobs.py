@@ -133,6 +133,12 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [r.base_sha256 for r in rows if r.doc_id == 2] == [sha256(b"").hexdigest()] and len(rows) == 3
 
 
+def test_neighbouring_numbers_are_proposed_one_by_one():
+    text = "555-123-4567 555-765-4321"
+    found = {text[a:b] for a, b, _ in personal_data.proposals(text)}
+    assert {"555-123-4567", "555-765-4321"} <= found
+
+
 def test_repetition_rules(docs, texts):
     rows = {r.doc_id: r for r in quality_rules.repetition_report(docs).collect()}
     assert rows[0].kept and not rows[25].kept and not rows[26].kept and rows[0].n_words == len(words(texts[0][1]))
