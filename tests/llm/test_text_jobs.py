@@ -133,6 +133,23 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [r.base_sha256 for r in rows if r.doc_id == 2] == [sha256(b"").hexdigest()] and len(rows) == 3
 
 
+def test_local_numbers_and_spelled_addresses_are_added(spark):
+    # All names, numbers and tokens are made up for the test.
+    draw = random.Random(3)
+    some = lambda n: "".join(draw.choices("0123456789", k=n))
+    around = lambda part: f"{' '.join(draw.choices(WORDS, k=8))} {part} {' '.join(draw.choices(WORDS, k=8))}"
+    parts = [lambda: f"+1 ({some(3)}) {some(3)}-{some(4)}", lambda: f"{draw.choice(WORDS[:2])}.{some(2)}@mail{some(1)}.example.org",
+             lambda: f'token = "{some(9)}ab{some(8)}f"', lambda: f"{some(4)}-{some(2)}-{some(2)}"]
+    docs = spark.createDataFrame([(i, around(parts[i % 4]())) for i in range(800)], "doc_id long, text string")
+    model = personal_data.fit_span_model(docs)
+    planted = ["(555) 123-4567", "555-123-4567", "ann.lee (at) mail.example.org"]
+    for part in planted:
+        text = around(part)
+        assert [text[a:b] for a, b, _ in model.choose(text, personal_data.strict_spans(text))] == [part]
+    for part in ('token = "123456789ab12345678f"', "2024-01-15"):
+        assert model.choose(around(part), []) == []
+
+
 def test_neighbouring_numbers_are_proposed_one_by_one():
     text = "555-123-4567 555-765-4321"
     found = {text[a:b] for a, b, _ in personal_data.proposals(text)}
