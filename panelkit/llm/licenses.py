@@ -2,7 +2,9 @@
 
 Statements that mention a licence are compared with template texts: both become
 TF-IDF vectors over their words, with frequencies counted over all statements,
-and the nearest template by cosine names the licence. A file without a
+and the nearest template by cosine names the licence. Statements are the lines,
+sentences and paragraphs of a text, so a notice is found whole even if it is
+wrapped or partly a link, and also if other text surrounds it. A file without a
 statement of its own takes the licence of the nearest directory above it that
 has a licence file or an index page with one.
 
@@ -30,13 +32,26 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 MENTIONS = r"(?i)licen[cs]e|redistribution|permission is hereby granted|spdx"
-MARKUP = r"<[^>]*>|[\r\n]+"
+LINE_BREAK = r"(?i)<br\s*/?>|\r\n?"
+#: Tags that end a paragraph, and lines without words.
+PARAGRAPH_BREAK = (r"(?i)</?(?:address|article|aside|blockquote|body|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header|hr"
+                   r"|html|li|main|nav|ol|option|p|pre|script|section|style|table|tbody|td|tfoot|th|thead|title|tr|ul)(?:[\s/][^>]*)?>"
+                   r"|\n[^\p{L}\p{N}<\n]*(?=\n)")
+INLINE_TAG = r"<[^>]*>"
+SENTENCE_BREAK = r"(?<=[.;!?])\s+(?=[A-Z])"
 LICENCE_FILE = r"(?i)^((licen[cs]e|copying|notice|readme|index)([.-].*)?)?$"
 
 
@@ -45,6 +60,15 @@ def terms(text: str) -> Column:
     return F.array_remove(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0)), "")
 
 
+def statements(text: str) -> Column:
+    """The distinct paragraphs, sentences and lines of ``text`` that mention a licence, without tags."""
+    paragraphs = F.split(F.regexp_replace(text, LINE_BREAK, "\n"), PARAGRAPH_BREAK)
+    plain = F.transform(F.filter(paragraphs, lambda p: p.rlike(MENTIONS)), lambda p: F.regexp_replace(p, INLINE_TAG, ""))
+    parts = F.flatten(F.transform(plain, lambda p: F.concat(F.array(p), F.split(p, SENTENCE_BREAK), F.split(p, "\n"))))
+    tidy = F.transform(F.filter(parts, lambda s: s.rlike(MENTIONS)), lambda s: F.trim(F.regexp_replace(s, r"\s+", " ")))
+    return F.array_distinct(tidy)
+
+
 def nearest_templates(statements: DataFrame, templates: DataFrame, least: float) -> DataFrame:
     """``statement``, ``licence`` and ``similarity`` of each distinct statement near a template."""
     words = statements.select("statement", F.explode(terms("statement")).alias("term")).groupBy("statement", "term").count()
@@ -70,8 +94,7 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, least: f
     if templates is None:
         templates = files.sparkSession.createDataFrame(TEMPLATES, "licence string, template string")
     stated = (files.where(F.col("text").rlike(MENTIONS))
-              .select("file_id", "path", F.explode(F.array_distinct(F.split("text", MARKUP))).alias("statement"))
-              .where(F.col("statement").rlike(MENTIONS)))
+              .select("file_id", "path", F.explode(statements("text")).alias("statement")))
     named = nearest_templates(stated.select("statement").distinct(), templates, least)
     own = (stated.join(named, "statement").groupBy("file_id", "path")
            .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "licence")).alias("best"))

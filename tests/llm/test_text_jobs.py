@@ -218,6 +218,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         4: (None, None), 5: ("Apache-2.0", None), 6: ("MIT", "r")}
 
 
+def test_linked_and_wrapped_licence_notices(spark):
+    header = """# This program is free software{0} you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation{1} either version {2} of the License, or
+# (at your option) any later version.
+#
+# It comes without any warranty.
+"""
+    texts = ["<p>Pages.</p><p>Licensed under <a href='x'>CC BY-SA 4.0</a></p>", header.format(":", ",", 3), header.format(";", ";", 2).replace("\n", "\r\n"),
+             "kan lo\nReleased under the MIT License\n" + " ".join(WORDS), "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble"]
+    found = licenses.scan_licences(spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "file_id long, path string, text string"))
+    assert [r.licence for r in found.orderBy("file_id").collect()] == ["CC-BY-SA-4.0", "GPL-3.0-or-later", "GPL-2.0-or-later", "MIT", "GPL-3.0-only"]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = personal_data.fit_span_model(none)
