@@ -1,11 +1,9 @@
-"""Remove passages that an earlier document already holds, by parsing texts against the corpus.
+"""Remove passages that an earlier document already holds, by looking up word runs in the corpus.
 
-The corpus serves as the reference: every block of it files its runs of 13 words
-under their hash. A document is parsed greedily into factors copied from the
-reference and words of its own. A factor starts at the first run that a
-document with a smaller id holds, and grows for as long as the next run is held
-too; runs across the border of two factors are looked up like all others, so
-none is missed. The words of the factors are removed.
+Every block of the corpus files its runs of 13 words under their hash. Each run
+of a document is looked up there, and the words of the runs that a document with
+a smaller id holds are removed. A factor is an unbroken stretch of removed
+words; its runs may come from different documents.
 
 Null and empty texts have no words. Rows that repeat an id don't count as
 earlier than each other; a null id counts as the smallest. All runs are judged
