@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.text import blocks
 from panelkit.session import ensure_checkpoint_dir
 
 MIN_LETTERS, MIN_COUNT, FORM_RATIO = 6, 5, 5
 #: Words of the longest list that one task scans, and different words that a task counts before passing them on.
-LONGEST_LIST, COUNTED = 50_000, 500_000
+LONGEST_LIST, COUNTED = 50_000, 200_000
 #: Words in this many pieces aren't cut further: few words differ only in so small a piece.
 FINEST = 64
 #: Letters are a-z and all from À to ÿ; A-Z are read in lower case. In Latin-1 every one is a byte.
@@ -46,7 +47,7 @@ def word_counts(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
             return pa.RecordBatch.from_pydict({"word": pa.array([w.decode("latin-1") for w in long], pa.string()),
                                                "n": pa.array([counts[w] for w in long], pa.int64())})
 
-        for batch in batches:
+        for batch in blocks(batches):
             for text in batch.column(0).to_pylist():
                 counts.update((text or "").encode("latin-1", "replace").translate(LETTERS).split())
                 if len(counts) > COUNTED:
