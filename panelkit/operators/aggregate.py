@@ -38,18 +38,28 @@ def with_position(df: DataFrame, col: str, order: list[str], name: str = "positi
     return df.withColumn(name, category_position(col, order))
 
 
-def share_percent(missing: Column, total: Column) -> Column:
-    """Whole percent, truncated: ``floor(missing / total * 100)`` in floating point,
-    dividing first (29 of 100 gives 28). NULL when total is 0."""
-    return F.floor(F.try_divide(missing.cast("double"), total.cast("double")) * F.lit(100.0)).cast("long")
+def share_percent(missing: Column, total: Column, divide_first: bool = False) -> Column:
+    """Whole percent, truncated: ``floor(100 * missing / total)`` in floating point.
+
+    With ``divide_first`` the quotient is rounded before it is multiplied, as in
+    the report's enrollment figure: 29 of 100 then gives 28 instead of 29. NULL
+    when total is 0.
+    """
+    missing, total = missing.cast("double"), total.cast("double")
+    if divide_first:
+        return F.floor(F.try_divide(missing, total) * F.lit(100.0)).cast("long")
+    return F.floor(F.try_divide(F.lit(100.0) * missing, total)).cast("long")
 
 
 def missing_percent(df: DataFrame, col: str) -> DataFrame:
-    """One row: share of missing values in one column, as a truncated whole percent."""
-    return df.agg(share_percent(F.count_if(F.col(col).isNull()), F.count(F.lit(1))).alias("missing_percent"))
+    """One row: share of missing values in one column, as a truncated whole percent
+    (dividing first)."""
+    return df.agg(share_percent(F.count_if(F.col(col).isNull()), F.count(F.lit(1)), divide_first=True)
+                  .alias("missing_percent"))
 
 
-def missing_cell_percent(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
+def missing_cell_percent(df: DataFrame, cols: list[str], keys: list[str] | None = None,
+                         divide_first: bool = False) -> DataFrame:
     """Share of missing cells over ``cols`` of a wide table, overall or per ``keys``.
 
     With keys, also returns the row, cell and missing counts behind the share.
@@ -57,11 +67,11 @@ def missing_cell_percent(df: DataFrame, cols: list[str], keys: list[str] | None
     nulls = row_null_count(cols)
     if not keys:
         return df.agg(
-            share_percent(F.sum(nulls), F.count(F.lit(1)) * F.lit(len(cols))).alias("missing_percent")
+            share_percent(F.sum(nulls), F.count(F.lit(1)) * F.lit(len(cols)), divide_first).alias("missing_percent")
         )
     return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n_series"), F.sum(nulls).cast("long").alias("n_missing"))
         .withColumn("n_cells", F.col("n_series") * F.lit(len(cols)))
-        .withColumn("missing_percent", share_percent(F.col("n_missing"), F.col("n_cells")))
+        .withColumn("missing_percent", share_percent(F.col("n_missing"), F.col("n_cells"), divide_first))
     )

@@ -39,15 +39,16 @@ def _rows(panel: DataFrame, codes: list[str]) -> DataFrame:
     return panel.filter(F.col("indicator_code").isin(codes))
 
 
-def cells_missing(panel: DataFrame, codes: list[str], first: int, last: int) -> DataFrame:
+def cells_missing(panel: DataFrame, codes: list[str], first: int, last: int,
+                  divide_first: bool = False) -> DataFrame:
     """One row: truncated percent of missing cells of the codes' cleaned rows in
     ``first..last``, before any filling; NULL without cells."""
-    return missing_cell_percent(_rows(panel, codes), year_columns(first, last))
+    return missing_cell_percent(_rows(panel, codes), year_columns(first, last), divide_first=divide_first)
 
 
 def enrollment_missing(panel: DataFrame) -> DataFrame:
-    """Missing share of the three enrollment series, 2015-2019."""
-    return cells_missing(panel, ENROLLMENT_CODES, *RECENT)
+    """Missing share of the three enrollment series, 2015-2019, dividing first as the report does."""
+    return cells_missing(panel, ENROLLMENT_CODES, *RECENT, divide_first=True)
 
 
 def spending_missing(panel: DataFrame) -> DataFrame:

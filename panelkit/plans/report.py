@@ -29,12 +29,12 @@ FIGURES = [
 ]
 
 
-# The four missing shares: figure, series and years, as in the single analyses.
+# The four missing shares: figure, series, years and whether it divides first, as in the single analyses.
 MISSING_FIGURES = [
-    ("enrollment_missing", ENROLLMENT_CODES, RECENT),
-    ("spending_missing", [SPENDING_CODE], DECADE),
-    ("child_employment_missing", [CHILD_EMPLOYMENT_CODE], DECADE),
-    ("income_share_missing", INCOME_SHARE_CODES, DECADE),
+    ("enrollment_missing", ENROLLMENT_CODES, RECENT, True),
+    ("spending_missing", [SPENDING_CODE], DECADE, False),
+    ("child_employment_missing", [CHILD_EMPLOYMENT_CODE], DECADE, False),
+    ("income_share_missing", INCOME_SHARE_CODES, DECADE, False),
 ]
 
 
@@ -47,17 +47,18 @@ def missing_figures(panel: DataFrame) -> DataFrame:
     """
     code = F.col("indicator_code")
     sums = []
-    for name, codes, years in MISSING_FIGURES:
+    for name, codes, years, _ in MISSING_FIGURES:
         cols = year_columns(*years)
         mine = code.isin(codes)
         sums.append(F.sum(F.when(mine, F.lit(len(cols)))).alias(f"{name}__cells"))
         sums.append(F.sum(F.when(mine, row_null_count(cols))).alias(f"{name}__missing"))
-    codes = sorted({c for _, cs, _ in MISSING_FIGURES for c in cs})
+    codes = sorted({c for _, cs, *_ in MISSING_FIGURES for c in cs})
     totals = panel.filter(code.isin(codes)).agg(*sums)
     rows = [
         F.struct(F.lit(name).alias("figure"),
-                 share_percent(F.col(f"{name}__missing"), F.col(f"{name}__cells")).cast("double").alias("value"))
-        for name, _, _ in MISSING_FIGURES
+                 share_percent(F.col(f"{name}__missing"), F.col(f"{name}__cells"), divide_first)
+                 .cast("double").alias("value"))
+        for name, _, _, divide_first in MISSING_FIGURES
     ]
     return totals.select(F.inline(F.array(*rows)))
 

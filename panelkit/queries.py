@@ -19,7 +19,7 @@ from panelkit.plans import releases as rel
 from panelkit.plans.cell_store import CellStore
 from panelkit.plans.panel import clean_panel as build_clean_panel
 from panelkit.session import ensure_checkpoint_dir, run_dir
-from panelkit.sources.sinks import overwrite_partitions, write_table
+from panelkit.sources.sinks import overwrite_partitions, read_stored, write_table
 from panelkit.sources.tables import load_economies, load_facts, load_releases, load_series, read_table
 from panelkit.streaming.releases import (
     QUARANTINE_SCHEMA,
@@ -291,8 +291,9 @@ def fill_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-fill every cleaned series and store the filled long panel,
     partitioned by indicator; returns the stored table."""
     path = run_dir(spark, "fill_long_panel")
-    write_table(ind.filled_cells(cleaned(spark, data_dir)), path, ["indicator_code"])
-    return spark.read.parquet(path).select(
+    filled = ind.filled_cells(cleaned(spark, data_dir))
+    write_table(filled, path, ["indicator_code"])
+    return read_stored(spark, path, filled.schema).select(
         "country_code", "income_group", "indicator_code", "year", "value", "observed")
 
 
@@ -300,8 +301,10 @@ def write_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the long panel partitioned by indicator, replacing only the
     partitions of the indicators written; returns the stored table."""
     path = run_dir(spark, "write_long_panel")
-    overwrite_partitions(ind.long_cells(cleaned(spark, data_dir)), path, ["indicator_code"])
-    return spark.read.parquet(path).select("country_code", "income_group", "indicator_code", "year", "value")
+    cells = ind.long_cells(cleaned(spark, data_dir))
+    overwrite_partitions(cells, path, ["indicator_code"])
+    return read_stored(spark, path, cells.schema).select(
+        "country_code", "income_group", "indicator_code", "year", "value")
 
 
 def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
