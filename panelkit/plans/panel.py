@@ -23,11 +23,12 @@ SERIES_IDS = ["country_code", "income_group", "indicator_code"]
 
 def clean_panel(facts: DataFrame, economies: DataFrame, first: int = DECADE[0],
                 last: int = DECADE[1], focal: str = FOCAL_CODE,
-                focal_label: str = FOCAL_LABEL) -> DataFrame:
+                focal_label: str = FOCAL_LABEL, present: tuple[int, int] | None = None) -> DataFrame:
     """Cleaned wide panel: ``country_code, income_group, indicator_code, x<first>..x<last>``.
 
     Inputs are tidied tables (``sources.load_facts`` / ``load_economies``). Exact
-    repeated facts rows count once; rows without any value in the period, rows
+    repeated facts rows count once; rows without any value in the period (or in the
+    years ``present``, if given), rows
     of economies missing from the classification and economies without a group
     are dropped. Rows sharing a (country, indicator) pair with other values all
     stay, each as its own series.
@@ -36,7 +37,7 @@ def clean_panel(facts: DataFrame, economies: DataFrame, first: int = DECADE[0],
     side is joined by whichever strategy its measured size allows.
     """
     period = year_columns(first, last)
-    kept = facts.filter(any_present(period)).dropDuplicates()
+    kept = facts.filter(any_present(year_columns(*present) if present else period)).dropDuplicates()
     groups = economies.filter(F.col("income_group").isNotNull()).select("country_code", "income_group")
     joined = join_dimension(kept.select("country_code", "indicator_code", *period), groups, "country_code")
     return joined.select(

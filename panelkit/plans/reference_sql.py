@@ -29,6 +29,7 @@ SHARED_VIEWS = [
     "group_trend_decade",
     "release_feed",
     "release_winners",
+    "release_effects",
     "base_cells",
     "merged_cells",
 ]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.plans import catalog, group_comparison, history, series_shape, similar_economies
 from panelkit.plans import education as edu
 from panelkit.plans import indicators as ind
 from panelkit.plans import quality, report
@@ -20,7 +21,7 @@ from panelkit.plans.cell_store import CellStore
 from panelkit.plans.panel import clean_panel as build_clean_panel
 from panelkit.session import ensure_checkpoint_dir, run_dir
 from panelkit.sources.sinks import overwrite_partitions, read_stored, write_table
-from panelkit.sources.tables import load_economies, load_facts, load_releases, load_series, read_table
+from panelkit.sources.tables import FACTS_YEAR_COLUMNS, load_economies, load_facts, load_releases, load_series, read_table
 from panelkit.streaming.releases import (
     QUARANTINE_SCHEMA,
     read_activity,
@@ -469,3 +470,75 @@ def population_weighted_enrollment_trend(spark: SparkSession, data_dir: str) ->
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct releases, resent copies and late releases per delivery file."""
     return rel.delivery_summary(load_releases(spark, data_dir))
+
+
+# -- beyond the report -------------------------------------------------------------------
+
+def cell_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which value every cell held from when to when; returns the stored table."""
+    path = run_dir(spark, "cell_value_history")
+    past = history.cell_value_history(rel.base_cells(load_facts(spark, data_dir)), load_releases(spark, data_dir))
+    write_table(past, path)
+    return read_stored(spark, path, past.schema)
+
+
+def enrollment_trend_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollment trend as it would have read at the end of each month of the feed."""
+    releases = load_releases(spark, data_dir)
+    enrollment = releases.filter(F.upper(F.trim("indicator_code")).isin(ENROLLMENT_CODES))
+    past = history.cell_value_history(rel.base_cells(load_facts(spark, data_dir, ENROLLMENT_CODES)), enrollment)
+    return history.enrollment_trend_vintages(past, load_economies(spark, data_dir), releases)
+
+
+def economy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economies grouped by how alike their enrollment is."""
+    return similar_economies.economy_clusters(cleaned(spark, data_dir, ENROLLMENT_CODES))
+
+
+def enrollment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending, child employment and income concentration together against enrollment."""
+    codes = ENROLLMENT_CODES + [SPENDING_CODE, CHILD_EMPLOYMENT_CODE, HIGHEST_SHARE_CODE]
+    return group_comparison.enrollment_drivers(cleaned(spark, data_dir, codes))
+
+
+def pandemic_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far 2020 and 2021 departed from each series' trend, per group and indicator."""
+    series = series_shape.series_with_years(load_facts(spark, data_dir), load_economies(spark, data_dir), 2010, 2021)
+    return series_shape.trend_deviation(series, [2020, 2021])
+
+
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which a series changed course."""
+    series = series_shape.series_with_years(load_facts(spark, data_dir), load_economies(spark, data_dir), 2000, 2021)
+    return series_shape.trend_breaks(series, FACTS_YEAR_COLUMNS)
+
+
+def enrollment_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship enrollment means with 95% confidence intervals."""
+    return group_comparison.enrollment_confidence(cleaned(spark, data_dir, ENROLLMENT_CODES))
+
+
+def group_distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the income groups' distributions of each indicator lie."""
+    return group_comparison.group_distribution_distance(cleaned(spark, data_dir))
+
+
+def enrollment_gap_to_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secondary enrollment beside that of the ten economies nearest in wealth and spending."""
+    return similar_economies.enrollment_gap_to_peers(cleaned(spark, data_dir, PER_CAPITA_CODES + [SECONDARY_ENROLLMENT_CODE]))
+
+
+def unreported_enrollment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported and estimated enrollment of every economy."""
+    return similar_economies.enrollment_estimates(cleaned(spark, data_dir))
+
+
+def unknown_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known code probably meant by each unknown one."""
+    return catalog.unknown_code_suggestions(load_facts(spark, data_dir), load_releases(spark, data_dir),
+                                            load_economies(spark, data_dir), load_series(spark, data_dir))
+
+
+def find_indicators(spark: SparkSession, data_dir: str, words: str = "school enrollment") -> DataFrame:
+    """Catalog entries for the search words, with their coverage."""
+    return catalog.find_indicators(load_series(spark, data_dir), cleaned(spark, data_dir), words)

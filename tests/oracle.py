@@ -27,6 +27,8 @@ def _norm(v, places: int):
             return "NaN"
         r = round(v, places)
         return 0.0 if r == 0 else r
+    if isinstance(v, list):
+        return tuple(_norm(x, places) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
