@@ -42,20 +42,21 @@ def histogram(df: DataFrame, value: str, width: float) -> DataFrame:
     a lower edge goes to the bin below. Missing and infinite values are left out.
     Columns: ``bin, bin_center, bin_lower, bin_upper, n``.
 
-    Values are counted per raw bin as a partial aggregate; the few values that
-    sit on the lowest bin's left edge (raw bin one below it) are added to it
-    afterwards, on the aggregated counts.
+    Values are counted per bin as a partial aggregate, so a very full bin costs
+    one row a task.
     """
     w = float(width)
     if not w > 0:
         raise ValueError("bin width must be positive")
     vals = df.select(F.col(value).cast("double").alias("_v")).filter(finite("_v"))
     raw_bin = F.ceil(F.col("_v") / F.lit(w) - F.lit(0.5) - F.lit(EDGE_TOLERANCE))
-    counts = vals.groupBy(raw_bin.alias("_rb")).agg(F.count(F.lit(1)).alias("_n"))
     bounds = vals.agg(
         F.floor(F.min("_v") / F.lit(w) + F.lit(0.5)).alias("kmin"),
         F.ceil(F.max("_v") / F.lit(w) - F.lit(0.5) - F.lit(EDGE_TOLERANCE)).alias("kmax"),
     ).select("kmin", F.greatest("kmin", "kmax").alias("kmax")).filter(F.col("kmin").isNotNull())
+    # Values on the lowest bin's left edge belong to it, not to the bin below.
+    own_bin = F.greatest(raw_bin, bounds.select("kmin").scalar())
+    counts = vals.groupBy(own_bin.alias("_rb")).agg(F.count(F.lit(1)).alias("_n"))
     chunk = F.lit(BIN_CHUNK)
     chunks = bounds.select(
         "kmin", "kmax",
@@ -64,15 +65,14 @@ def histogram(df: DataFrame, value: str, width: float) -> DataFrame:
     bins = chunks.select("kmin", F.explode(F.sequence(
         F.greatest(F.col("kmin"), F.col("_chunk") * chunk),
         F.least(F.col("kmax"), F.col("_chunk") * chunk + chunk - 1),
-    )).alias("bin")).withColumn("_edge", F.when(F.col("bin") == F.col("kmin"), F.col("kmin") - 1))
-    edge = counts.select(F.col("_rb").alias("_edge"), F.col("_n").alias("_edge_n"))
-    joined = bins.join(counts, bins["bin"] == counts["_rb"], "left").join(edge, "_edge", "left")
+    )).alias("bin"))
+    joined = bins.join(counts, bins["bin"] == counts["_rb"], "left")
     return joined.select(
         F.col("bin").cast("long").alias("bin"),
         (F.col("bin") * F.lit(w)).alias("bin_center"),
         ((F.col("bin") - F.lit(0.5)) * F.lit(w)).alias("bin_lower"),
         ((F.col("bin") + F.lit(0.5)) * F.lit(w)).alias("bin_upper"),
-        (F.coalesce(F.col("_n"), F.lit(0)) + F.coalesce(F.col("_edge_n"), F.lit(0))).cast("long").alias("n"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n"),
     )
 
 

@@ -8,8 +8,6 @@ apart with their issue.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,26 +85,19 @@ def validate_facts(facts: DataFrame, economies: DataFrame) -> DataFrame:
 
 
 def failing_rows(facts: DataFrame, economies: DataFrame) -> DataFrame:
-    """Every delivered row behind an issue, once per issue, with the row's
-    trimmed codes and all its cells. Repeated rows are kept in every copy.
+    """Every distinct row behind an issue, once per issue, with its trimmed codes, all its
+    cells and ``n_rows``, how many delivered copies of it have the issue.
 
-    Copies are counted by a grouped aggregate, whose partial aggregation
-    collapses them in each task, so a row repeated across much of the table
-    is never gathered whole. Each delivered row then takes its row's and pair's
-    flags in one equi-join on all its columns (missing cells match each
-    other); a hot group of copies is a skewed join partition, which adaptive
-    execution splits.
+    Copies are counted by a grouped aggregate, whose partial aggregation collapses them in
+    each task, and stay counts: a row repeated across much of the table is one row here.
     """
     rows = _rows(facts)
     body = [c for c in rows.columns if c not in ("_padded", "_empty", "_nan")]
-    distinct = rows.groupBy(*body).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = rows.groupBy(*body).agg(
+        F.count(F.lit(1)).alias("_copies"), F.count_if("_padded").alias("_padded"),
+        F.bool_or("_empty").alias("_empty"), F.bool_or("_nan").alias("_nan"))
     pair_info = distinct.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("_distinct")).join(
         _economies(economies), "country_code", "left")
-    keys = [f"_key{i}" for i in range(len(body))]
-    row_info = distinct.join(pair_info, PAIR).select(
-        *[F.col(c).alias(k) for c, k in zip(body, keys)], "_copies", "_distinct", "_has_group")
-    same_row = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(row_info[k]) for c, k in zip(body, keys)])
-    joined = rows.join(row_info, same_row).drop(*keys)
     flags = [
         ("repeated_row", F.col("_copies") > 1),
         ("conflicting_key", F.col("_distinct") > 1),
@@ -114,7 +105,7 @@ def failing_rows(facts: DataFrame, economies: DataFrame) -> DataFrame:
         ("no_income_group", F.col("_has_group") == F.lit(False)),
         ("empty_series", F.col("_empty")),
         ("nan_value", F.col("_nan")),
-        ("padded_code", F.col("_padded")),
     ]
-    issues = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags]), lambda x: x.isNotNull())
-    return joined.select(*body, F.explode(issues).alias("issue"))
+    issues = F.array(*(F.struct(F.lit(name).alias("issue"), F.when(cond, F.col("_copies")).otherwise(0).alias("n_rows"))
+                       for name, cond in flags), F.struct(F.lit("padded_code").alias("issue"), F.col("_padded").alias("n_rows")))
+    return distinct.join(pair_info, PAIR).select(*body, F.inline(issues)).where("n_rows > 0")

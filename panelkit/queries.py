@@ -22,6 +22,7 @@ from panelkit.plans.panel import clean_panel as build_clean_panel
 from panelkit.session import ensure_checkpoint_dir, run_dir
 from panelkit.sources.sinks import overwrite_partitions, read_stored, write_table
 from panelkit.sources.tables import FACTS_YEAR_COLUMNS, load_economies, load_facts, load_releases, load_series, read_table
+from panelkit.sources.versions import VersionedTable
 from panelkit.streaming.releases import (
     QUARANTINE_SCHEMA,
     read_activity,
@@ -334,10 +335,15 @@ def release_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.release_value_drift(load_facts(spark, data_dir), load_releases(spark, data_dir))
 
 
+def stored_cells(spark: SparkSession, data_dir: str, path: str) -> CellStore:
+    """The facts' cells in a new store, in as many parts as their number asks for."""
+    facts = read_table(spark, data_dir, "indicator_facts")
+    return CellStore.sized(spark, path, facts.count() * len(FACTS_YEAR_COLUMNS)).create(rel.base_cells(load_facts(spark, data_dir)))
+
+
 def apply_releases_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts' cells, merge the whole feed into them in place; returns the cells."""
-    store = CellStore(spark, run_dir(spark, "apply_releases_merge")).create(
-        rel.base_cells(load_facts(spark, data_dir)))
+    store = stored_cells(spark, data_dir, run_dir(spark, "apply_releases_merge"))
     store.merge(load_releases(spark, data_dir))
     return store.cells()
 
@@ -367,7 +373,7 @@ def release_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_releases_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the stored cells as a stream; returns the cells."""
     root = run_dir(spark, "stream_releases_upsert")
-    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    store = stored_cells(spark, data_dir, f"{root}/cells")
     stream_upsert(spark, feed_files(data_dir), store, f"{root}/_checkpoint")
     return store.cells()
 
@@ -385,20 +391,20 @@ def stream_release_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-indicator missing share kept current while the feed streams in."""
     root = run_dir(spark, "stream_missing_share")
-    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    store = stored_cells(spark, data_dir, f"{root}/cells")
     run_missing_share(spark, feed_files(data_dir), store,
                       load_economies(spark, data_dir), f"{root}/missing_share", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/missing_share").select(
+    return VersionedTable(spark, f"{root}/missing_share").read().select(
         "indicator_code", "n_series", "n_cells", "n_missing", "missing_percent", "batch_id")
 
 
 def stream_group_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollment trend kept current on the merged cells while the feed streams in."""
     root = run_dir(spark, "stream_group_trend_refresh")
-    store = CellStore(spark, f"{root}/cells").create(rel.base_cells(load_facts(spark, data_dir)))
+    store = stored_cells(spark, data_dir, f"{root}/cells")
     run_trend_refresh(spark, feed_files(data_dir), store,
                       load_economies(spark, data_dir), f"{root}/trend", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/trend")
+    return VersionedTable(spark, f"{root}/trend").read()
 
 
 # -- the report ------------------------------------------------------------------------

@@ -97,6 +97,7 @@ def failing_brute_force(folder):
 
 def test_failing_rows_match_brute_force(spark, odd):
     facts, econ = read_table(spark, odd, "indicator_facts"), read_table(spark, odd, "economies")
-    got = Counter((r.country_code, r.indicator_code, r.issue) for r in failing_rows(facts, econ).select(
-        "country_code", "indicator_code", "issue").collect())
+    got = Counter()
+    for r in failing_rows(facts, econ).collect():
+        got[r.country_code, r.indicator_code, r.issue] += r.n_rows
     assert got == failing_brute_force(odd)

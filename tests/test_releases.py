@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from panelkit.plans import releases as rel
 from panelkit.plans.cell_store import CellStore
 from panelkit.sources.tables import load_economies, load_facts, load_releases, load_series
+from panelkit.sources.versions import VersionedTable
 from panelkit.streaming.releases import (
-    MISSING_SHARE_SCHEMA,
     missing_share_from_cells,
     read_activity,
     stream_daily_activity,
@@ -158,6 +158,33 @@ def test_stream_missing_share_equals_batch(spark, sf001, scratch):
     out = os.path.join(scratch, "missing")
     stream_missing_share(spark, (feed_dir + "/*", "*.parquet"), store, economies, out,
                          os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
-    got = spark.read.schema(MISSING_SHARE_SCHEMA).parquet(out)
+    got = VersionedTable(spark, out).read()
     assert got.agg(F.max("batch_id")).first()[0] == 2
     assert rows(got.drop("batch_id")) == expected
+
+
+def size_of(folder):
+    return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+
+def test_many_merges_keep_the_store_small(spark, odd, scratch):
+    feed = load_releases(spark, odd)
+    store = CellStore(spark, scratch, indicator_parts=2).create(rel.base_cells(load_facts(spark, odd)))
+    one = feed.orderBy("release_id").limit(1).cache()
+    for k in range(12):
+        store.merge(one.withColumns({"release_id": F.lit(10**9 + k).cast("long"), "released_at": F.expr(f"timestamp'2030-01-01' + interval {k} day")}))
+    now = sum(size_of(store._folder(part, version)) for part, version in store._versions().items())
+    assert size_of(f"{scratch}/cells") <= 3 * now
+
+
+def test_a_broken_replacement_loses_nothing(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", spark.range(0).schema)
+    assert table.read().count() == 0
+    for n in (1, 2, 3):
+        table.replace(table.read().union(spark.range(n)))
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("lost"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(broken)
+    assert VersionedTable(spark, f"{scratch}/t").read().count() == 6
+    table.replace(spark.range(2))
+    assert table.read().count() == 2
