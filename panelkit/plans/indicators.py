@@ -356,13 +356,20 @@ def income_share_ratio(panel: DataFrame, high: str = HIGHEST_SHARE_CODE, low: st
 
 # -- data quality and modelled gaps ------------------------------------------------
 
+# How far above its indicator's median a cell lies, in standard deviations of the logarithm, if its
+# whole series may be wrong; and how many of these lie between the quartiles of a bell curve.
+SPREADS, QUARTILE_SPREADS = 5.0, 1.349
+
+
 def unit_slip_candidates(panel: DataFrame, factor: float = 100.0, accuracy: int = 1000) -> DataFrame:
     """Observed cells more than ``factor`` times as high as they should be.
 
     A cell is measured against the median of the other cells of its own series,
     so that large economies don't stand out; a thousandfold unit slip clears the
     factor easily. The only cell of a series is measured against the median of
-    its indicator and year, which comes from a mergeable sketch. Cells whose
+    its indicator and year, which comes from a mergeable sketch. So are all others,
+    since a whole series can be wrong, but these must also lie ``SPREADS`` times as
+    far above the median as the indicator's values usually spread. Cells whose
     typical value isn't positive are never candidates. ``corrected_value`` is the
     value divided by 1000.
     """
@@ -373,9 +380,13 @@ def unit_slip_candidates(panel: DataFrame, factor: float = 100.0, accuracy: int
 
     structs = ", ".join(f"struct({period_of(c)} AS year, {c} AS value, {median_without(c)} AS own)" for c in DECADE_COLUMNS)
     cells = panel.selectExpr(*SERIES_IDS, f"inline(array({structs}))").filter(F.col("value").isNotNull())
-    common = cells.groupBy("indicator_code", "year").agg(F.percentile_approx("value", 0.5, accuracy).alias("common"))
-    measured = join_summary(cells, common, ["indicator_code", "year"]).withColumn("typical_value", F.coalesce("own", "common"))
-    high = (F.col("typical_value") > 0) & (F.col("value") > F.lit(factor) * F.col("typical_value"))
+    common_values = cells.groupBy("indicator_code", "year").agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q"))
+    low, common, upper = (F.col("_q")[k] for k in range(3))
+    above = lambda typical: (typical > 0) & (F.col("value") > F.lit(factor) * typical)
+    outside = above(common) & (low > 0) & (F.log(F.col("value") / common) > SPREADS * F.log(upper / low) / QUARTILE_SPREADS)
+    measured = join_summary(cells, common_values, ["indicator_code", "year"]).withColumn(
+        "typical_value", F.when(~above(F.col("own")) & outside, common).otherwise(F.coalesce("own", common)))
+    high = above(F.col("typical_value"))
     return measured.filter(high).select(
         "country_code", "income_group", "indicator_code", "year", "value", "typical_value",
         (F.col("value") / F.col("typical_value")).alias("ratio"),

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 KEPT_VERSIONS = 2
 
 
-def _folder(spark: SparkSession, path: str):
+def file_at(spark: SparkSession, path: str):
     """The file system that holds ``path``, and ``path`` as it names it."""
     name = spark._jvm.org.apache.hadoop.fs.Path(path)
     return name.getFileSystem(spark._jsc.hadoopConfiguration()), name
@@ -31,7 +31,7 @@ class OwnVersions:
         own = self.written.setdefault(part, [])
         own.append(path)
         while len(own) > KEPT_VERSIONS:
-            files, folder = _folder(self.spark, own.pop(0))
+            files, folder = file_at(self.spark, own.pop(0))
             files.delete(folder, True)
 
 
@@ -44,7 +44,7 @@ class VersionedTable:
 
     def _versions(self) -> dict[int, bool]:
         """Every version on disk and whether it is complete."""
-        files, folder = _folder(self.spark, self.path)
+        files, folder = file_at(self.spark, self.path)
         if not files.exists(folder):
             return {}
         found = [status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith("version=")]

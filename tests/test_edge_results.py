@@ -33,6 +33,16 @@ def test_unit_slips_stand_out_from_their_own_series(spark):
     assert sorted(map(tuple, found)) == [("B", 2011, 4.0, 4.0), ("D", 2014, 7.0, 7.0)]
 
 
+def test_a_series_that_is_wrong_throughout(spark):
+    columns = [f"x{y}" for y in range(2010, 2020)]
+    rows = [(f"E{k}", "High income", "share", *[30.0 + k + y for y in range(10)]) for k in range(30)]
+    rows += [("W", "High income", "share", *[45_000.0] * 10), ("L", "High income", "share", *[99.0] * 10)]
+    panel = spark.createDataFrame(rows, "country_code string, income_group string, indicator_code string, "
+                                  + ", ".join(f"{c} double" for c in columns))
+    found = unit_slip_candidates(panel).collect()
+    assert [r.country_code for r in found] == ["W"] * 10 and {r.corrected_value for r in found} == {45.0}
+
+
 def test_taken_names_get_the_next_free_suffix(spark):
     raw = ["a", "a_2", "a", "A", "2010"]
     expected = ["a", "a_2", "a_3", "a_4", "x2010"]
