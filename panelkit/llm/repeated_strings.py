@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm.lookup import answers_of, distinct, documents_of, ids_of, look_up, write_blocks
-from panelkit.llm.text import TextBlock, covered
+from panelkit.llm.text import TextBlock, covered, mix
 
 SEED_BYTES = 64
 #: States of a group of windows: found nowhere else; repeated as a whole; repeated as a
@@ -68,7 +68,8 @@ class Windows:
         ends = inside.copy()
         ends[:-1] &= new[1:] | ~inside[1:]
         self.last = np.flatnonzero(ends)
-        self.seed = least[self.first]
+        # Least hashes are all small; mixed again, they spread over the ranges of hashes.
+        self.seed = mix(least[self.first])
         self.text = block.hashes.of(self.first, self.last + length)
 
     def starts(self, groups: np.ndarray) -> np.ndarray:
