@@ -5,6 +5,9 @@ once. Each block asks about its distinct hashes, packed into one row per range
 of hashes; the task of a range answers for all blocks; the answers return to
 the block. A stretch that a third of all documents share is asked about once
 per block, not once per document, and no document is sent along with a question.
+
+Ranges are cut by size, so hashes must be spread evenly. With more ranges a row holds fewer
+hashes, down to one, so there are never more rows than different hashes in the blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from panelkit.llm.text import blocks
 from panelkit.session import ensure_checkpoint_dir
 
 RANGE_KEYS = 2_000_000
+#: Stored text that meets its answers in one task, and the most such tasks.
+JOINED_BYTES, JOINED_TASKS = 8 << 20, 100_000
 NO_ID = np.iinfo(np.int64).min
 Question = tuple[np.ndarray, np.ndarray]
 
@@ -110,7 +115,8 @@ def look_up(stored: DataFrame, name: str, ask: Callable[..., Question],
     asked = stored.mapInArrow(send, "bucket long, block long, count long, keys binary, values binary")
     answers = (asked.repartition(buckets, "bucket").mapInArrow(reply, "block long, bucket long, found binary")
                .groupBy("block").agg(F.collect_list(F.struct("bucket", "found")).alias(name)).checkpoint())
-    return stored.join(answers, "block", "left")
+    tasks = min(JOINED_TASKS, max(stored.sparkSession.sparkContext.defaultParallelism, size // JOINED_BYTES))
+    return stored.repartition(tasks, "block").join(answers, "block", "left")
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
