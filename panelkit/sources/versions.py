@@ -20,6 +20,12 @@ def file_at(spark: SparkSession, path: str):
     return name.getFileSystem(spark._jsc.hadoopConfiguration()), name
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written the table at ``path`` to its end."""
+    files, mark = file_at(spark, f"{path}/_SUCCESS")
+    return files.exists(mark)
+
+
 class OwnVersions:
     """The version folders that this process wrote, by table part; old ones are removed."""
 
@@ -48,8 +54,7 @@ class VersionedTable:
         if not files.exists(folder):
             return {}
         found = [status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith("version=")]
-        done = self.spark._jvm.org.apache.hadoop.fs.Path
-        return {int(p.getName().split("=")[1]): files.exists(done(p, "_SUCCESS")) for p in found}
+        return {int(p.getName().split("=")[1]): is_complete(self.spark, p.toString()) for p in found}
 
     def read(self) -> DataFrame:
         """The newest complete version."""
