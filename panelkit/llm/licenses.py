@@ -4,7 +4,10 @@ Statements that mention a licence are compared with template texts: both become
 TF-IDF vectors over their words, with frequencies counted over all statements,
 and the nearest template by cosine names the licence. Statements are the lines,
 sentences and paragraphs of a text, so a notice is found whole even if it is
-wrapped or partly a link, and also if other text surrounds it. A file without a
+wrapped or partly a link, and also if other text surrounds it. Licence files are
+also compared as a whole. A template only fits if it has the same telling words, such as
+"NonCommercial" or "Affero", and no other version: a restricted licence that has no
+template is none, not its free sister. A file without a
 statement of its own takes the licence of the nearest directory above it that
 has a licence file or an index page with one.
 
@@ -20,30 +23,49 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.url_rules import with_host_and_path
-
-#: Licence names (SPDX) and the usual words of their notices; a licence may have several.
-TEMPLATES = (
+from panelkit.session import ensure_checkpoint_dir
+
+GNU_TERMS = ("This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1} Public License as "
+             "published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.")
+MIT_TERMS = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
+the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC_TERMS = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+             "provided that the above copyright notice and this permission notice appear in all copies.")
+#: Licence names (SPDX) and the usual words of their notices and texts; a licence may have several.
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-only", "GNU General Public License Version 3, 29 June 2007"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0-only", "GNU General Public License Version 2, June 1991"),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-     "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
-    ("LGPL-3.0-only", "GNU Lesser General Public License Version 3, 29 June 2007"),
-    ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3"),
+    ("ISC", "ISC License"),
+    ("ISC", ISC_TERMS),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("MIT", MIT_TERMS),
+    ("MIT", MIT_TERMS.partition(" and associated")[0]),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
+#: Names, versions and dates of the GNU licences.
+GNU_LICENCES = (("GPL", "General", "2", "June 1991"), ("GPL", "General", "3", "29 June 2007"), ("LGPL", "Lesser General", "2.1", "February 1999"),
+                ("LGPL", "Lesser General", "3", "29 June 2007"), ("AGPL", "Affero General", "3", "19 November 2007"))
+#: Conditions of the Creative Commons licences, and their versions.
+CC_CONDITIONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                 ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+#: Words that restrict, change or name a licence. A statement and its template must have the same of them.
+TELLING_WORDS = (
+    r"\bnc\b|non-?commercial", r"\bnd\b|no-?deriv", r"\bsa\b|share-?alike", r"affero|\bagpl", r"lesser|library general|\blgpl",
+    r"any later version|or-later", r"\bapache\b", r"\bbsd\b", r"\bisc\b", r"\bmit\b", r"mozilla|\bmpl\b", r"\bgnu\b|gpl\b",
+    r"creative commons|\bcc\b")
+IDENTIFIER = r"spdx-license-identifier:\s*([a-z0-9.+-]+)"
+#: The first number of one digit names the version, as in "Version 2.0" or "BY 4.0", but not in "3-Clause".
+VERSION = r"(?<![\w.-])v?([1-9](?:\.[1-9])?)(?:\.0)?(?![\w-]|\.[0-9])"
 MENTIONS = r"(?i)licen[cs]e|redistribution|permission is hereby granted|spdx"
 LINE_BREAK = r"(?i)<br\s*/?>|\r\n?"
 #: Tags that end a paragraph, and lines without words.
@@ -52,9 +74,32 @@ PARAGRAPH_BREAK = (r"(?i)</?(?:address|article|aside|blockquote|body|dd|div|dl|d
                    r"|\n[^\p{L}\p{N}<\n]*(?=\n)")
 INLINE_TAG = r"<[^>]*>"
 SENTENCE_BREAK = r"(?<=[.;!?])\s+(?=[A-Z])"
+LICENCE_NAME = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
 LICENCE_FILE = r"(?i)^((licen[cs]e|copying|notice|readme|index)([.-].*)?)?$"
 
 
+def templates_of(spark: SparkSession) -> DataFrame:
+    """``licence`` and ``template`` for all known notices and texts."""
+    rows = list(NOTICES)
+    for short, name, version, date in GNU_LICENCES:
+        licence = f"{short}-{version if '.' in version else version + '.0'}"
+        rows += [(f"{licence}-only", f"This work is licensed under the GNU {name} Public License, version {version}"),
+                 (f"{licence}-only", f"GNU {name} Public License Version {version}, {date}"),
+                 *((f"{licence}-or-later", GNU_TERMS.format(*marks, version)) for marks in ((":", name, ","), (";", name, ";")))]
+    for version in CC_VERSIONS:
+        for short, name in CC_CONDITIONS:
+            rows += [(f"CC-{short}-{version}", f"Licensed under CC {short} {version}"),
+                     (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} International License")]
+    rows += [(licence, f"SPDX-License-Identifier: {licence}") for licence in sorted({licence for licence, _ in rows})]
+    return spark.createDataFrame(rows, "licence string, template string")
+
+
+def tells(text: str) -> Column:
+    """What must be the same in a statement and its template: telling words, and an identifier if one is given."""
+    plain = F.lower(F.col(text))
+    return F.array(F.regexp_extract(plain, IDENTIFIER, 1), *(plain.rlike(words).cast("string") for words in TELLING_WORDS))
+
+
 def terms(text: str) -> Column:
     """The words of ``text``; a dot or hyphen inside a word belongs to it."""
     return F.array_remove(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0)), "")
@@ -81,7 +126,9 @@ def nearest_templates(statements: DataFrame, templates: DataFrame, least: float)
         .select(key, "term", (F.col("weight") / F.col("norm")).alias("part")))
     a, b = unit(words, "statement"), unit(known, "template").withColumnRenamed("part", "other")
     near = a.join(b, "term").groupBy("statement", "template").agg(F.round(F.sum(F.col("part") * F.col("other")), 6).alias("similarity"))
-    return (near.where(F.col("similarity") >= least).join(templates, "template")
+    version = lambda text: F.regexp_extract(F.lower(text), VERSION, 1)
+    same_version = (version("statement") == version("template")) | (version("template") == "") | (version("statement") == "")
+    return (near.where((F.col("similarity") >= least) & (tells("statement") == tells("template")) & same_version).join(templates, "template")
             .groupBy("statement").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "licence")).alias("best"))
             .select("statement", "best.licence", (-F.col("best.far")).alias("similarity")))
 
@@ -92,9 +139,11 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, least: f
     ``source`` is the file's own path or the directory it inherits from.
     """
     if templates is None:
-        templates = files.sparkSession.createDataFrame(TEMPLATES, "licence string, template string")
-    stated = (files.where(F.col("text").rlike(MENTIONS))
-              .select("file_id", "path", F.explode(statements("text")).alias("statement")))
+        templates = templates_of(files.sparkSession)
+    ensure_checkpoint_dir(files.sparkSession)
+    whole = F.when(F.substring_index("path", "/", -1).rlike(LICENCE_NAME), F.array(F.trim(F.regexp_replace("text", r"\s+", " "))))
+    stated = (files.where(F.col("text").rlike(MENTIONS)).select("file_id", "path", F.explode(F.array_union(
+        statements("text"), F.coalesce(whole, F.array().cast("array<string>")))).alias("statement")).checkpoint())
     named = nearest_templates(stated.select("statement").distinct(), templates, least)
     own = (stated.join(named, "statement").groupBy("file_id", "path")
            .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "licence")).alias("best"))
