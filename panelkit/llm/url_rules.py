@@ -34,15 +34,18 @@ WORD_BREAK = "[^a-z0-9]+"
 
 
 def rule_table(spark: SparkSession, stated=STATED_RULES, blocked_words=BLOCKED_HOST_WORDS) -> DataFrame:
-    """Rules with their pattern over ``host path``, and the words every match contains."""
+    """Rules with their pattern over host and path, and the words every match contains.
+
+    A path is empty or begins with a slash, which no host contains.
+    """
     rows = []
     for verdict, rule in stated:
         host, slash, path = rule.partition("/")
         whole = path[:len(path) - len(re.split(WORD_BREAK, path)[-1])]
         words = [w for w in re.split(WORD_BREAK, f"{host}/{whole}".lower()) if w]
-        rows.append((rule, verdict, rf"^([^ ]*\.)?{re.escape(host)} {re.escape(slash + path)}", words, True))
+        rows.append((rule, verdict, rf"^([^/]*\.)?{re.escape(host + slash + path)}", words, True))
     for word in blocked_words:
-        rows.append((word, "block", rf"^([^ ]*[.-])?{re.escape(word)}[.-][^ ]* ", [word], False))
+        rows.append((word, "block", rf"^([^/]*[.-])?{re.escape(word)}[.-]", [word], False))
     return spark.createDataFrame(rows, "rule string, verdict string, pattern string, words array<string>, stated boolean")
 
 
@@ -70,7 +73,7 @@ def judge_addresses(pages: DataFrame, rules: DataFrame) -> DataFrame:
              .where("place = 1").select("rule", "word").join(rules.drop("words"), "rule"))
 
     order = F.struct("stated", F.length("rule").alias("size"), (F.col("verdict") == "block").alias("blocks"), "rule")
-    decided = (words.join(index, "word").where("rlike(concat(host, ' ', path), pattern)")
+    decided = (words.join(index, "word").where("rlike(concat(host, path), pattern)")
                .groupBy("host", "path").agg(F.max(order).alias("best")))
     return (parts.join(decided, ["host", "path"], "left")
             .select("page_id", "host", "path", F.when(F.col("best.stated"), F.col("best.rule")).alias("rule"),
