@@ -4,10 +4,8 @@ Documents are cut only if they exceed a sequence. How the pieces share
 sequences depends on nothing but how many there are of each length, and there
 are no more lengths than tokens in a sequence. So the plan is made on that
 small table of counts: around the longest remaining piece, a branch-and-bound
-search fills the rest of the sequence, larger pieces first. It knows which sums
-the smaller pieces can still make, and so drops every branch that would waste
-more than the best filling. A filling is then repeated for as long as its
-lengths last. The pieces, numbered within their length, look up their places in
+search completes the sequence, starting from the best-fit filling. A filling is
+then repeated for as long as its lengths last. The pieces, numbered within their length, look up their places in
 the plan.
 
 Null and empty texts are pieces of one token, the end mark. Repeated rows are
@@ -144,15 +142,19 @@ def token_pieces(docs: DataFrame, definition: str, size: int, end_id: int) -> Da
 def best_filling(left: np.ndarray, room: int) -> list[int]:
     """Lengths, longest first, that fill ``room`` with the least waste, given how many of each are left.
 
-    Among equally good fillings the one with the larger pieces first is taken.
+    Best fit, the longest piece that still fits, gives the first incumbent. If it wastes room,
+    branches take a number of pieces of one length each, from the longest length and the most
+    pieces down, since a filling with smaller pieces in place of larger ones is dominated. The
+    sums that shorter pieces can make give each branch an exact bound on its waste, so all but
+    those that reach the least possible waste are pruned.
     """
     lengths = np.flatnonzero(left[:room + 1]).tolist()
     sums = [1]
 
-    def can_make(total: int, i: int) -> bool:
-        """Whether pieces of the ``i`` shortest lengths can add up to ``total``.
+    def wasted(total: int, i: int) -> int:
+        """The least that stays free of ``total`` when only pieces of the ``i`` shortest lengths are used.
 
-        Bit s of sums[i] answers that for the total s; the list grows when asked.
+        Bit s of sums[i] tells whether they can add up to s; the list grows when asked.
         """
         i = min(i, bisect_right(lengths, total))
         while len(sums) <= i:
@@ -163,28 +165,24 @@ def best_filling(left: np.ndarray, room: int) -> list[int]:
                 reached |= (reached << (step * length)) & ((1 << (room + 1)) - 1)
                 count, step = count - step, 2 * step
             sums.append(reached)
-        return bool((sums[i] >> total) & 1)
-
-    def fill(total: int) -> list[int] | None:
-        """The pieces that add up to ``total``, or None if none do."""
-        filling, i = [], len(lengths)
-        while total:
-            i = min(i, bisect_right(lengths, total)) - 1
-            if i < 0:
-                return None
+        return total + 1 - (sums[i] & ((1 << (total + 1)) - 1)).bit_length()
+
+    def descend(bound: int | None) -> tuple[list[int], int]:
+        """The first filling whose branches all keep to ``bound``, or best fit without one, and its waste."""
+        filling, total, i = [], room, len(lengths)
+        while (i := min(i, bisect_right(lengths, total)) - 1) >= 0:
             length = lengths[i]
             count = min(int(left[length]), total // length)
-            while count and not can_make(total - count * length, i):
+            while bound is not None and wasted(total - count * length, i) > bound:
                 count -= 1
             filling += [length] * count
             total -= count * length
-        return filling
+        return filling, total
 
-    full = fill(room)
-    if full is not None:
-        return full
-    can_make(room, len(lengths))
-    return fill(sums[-1].bit_length() - 1)
+    incumbent, waste = descend(None)
+    if waste and (least := wasted(room, len(lengths))) < waste:
+        incumbent, waste = descend(least)
+    return incumbent
 
 
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
