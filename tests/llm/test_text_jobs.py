@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -133,6 +134,36 @@ def test_personal_data_is_found_and_redacted(spark):
     assert [r.base_sha256 for r in rows if r.doc_id == 2] == [sha256(b"").hexdigest()] and len(rows) == 3
 
 
+def test_strict_finds_follow_their_patterns():
+    draw = random.Random(9)
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(n) <= 255 for n in t.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda t: 12 <= len(re.sub(r"\D", "", t)) <= 19 and luhn(re.sub(r"\D", "", t))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 9 <= len(re.sub(r"\D", "", t)) <= 15)}
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+    for n in range(4000):
+        text = "".join(draw.choice(["0.", "12", "255", "7", " ", "-", "+", "(", "@", ".", "a", "b.é", "%", "4111 1111 1111 1111"][:13 + n % 2])
+                       for _ in range(draw.randrange(40)))
+        want = [(*m.span(), kind) for kind, (pattern, holds) in checks.items() for m in re.finditer(pattern, text, re.ASCII) if holds(m[0])]
+        assert personal_data.strict_spans(text) == sorted(want, key=lambda s: (s[0], personal_data.KINDS.index(s[2]))), text
+
+
+def test_long_logs_take_time_in_proportion():
+    class Chance:
+        def chance(self, features):
+            return features[:, 2] % 7 / 7
+
+    draw, took = random.Random(1), []
+    for lines in (2000, 16_000):
+        text = "\n".join(f"2024-01-{draw.randrange(10, 28)} 10.2.3.{draw.randrange(255)} {draw.randrange(10**9)} a@b.org +49 30 {draw.randrange(10**7)}"
+                         for _ in range(lines))
+        start = time.process_time()
+        assert personal_data.SpanModel(Chance(), 0.1).choose(text, personal_data.strict_spans(text))
+        took.append(time.process_time() - start)
+    assert took[1] < 24 * took[0]
+
+
 def test_local_numbers_and_spelled_addresses_are_added(spark):
     # All names, numbers and tokens are made up for the test.
     draw = random.Random(3)
@@ -202,15 +233,15 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_url_rules(spark):
     urls = ["http://A.example.org/es/1", "x://example.org/en/17?q", "http://b.org/", "http://b.org", "http://m.com/de/x",
-            "https://casino-win.net/a", "nothing", None]
+            "https://casino-win.net/a", "nothing", None, "http://a b.org/x", "http://a.net/casino-win.html", "http://xorg/y"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = url_rules.judge_addresses(pages, url_rules.rule_table(spark)).orderBy("page_id").collect()
-    assert [r.rule for r in found] == ["example.org/es/", "example.org/en/1", "org/", None, "com/de/", None, None, None]
-    assert [r.verdict for r in found] == ["block", "block", "allow", "allow", "block", "block", "allow", "allow"]
+    assert [r.rule for r in found] == ["example.org/es/", "example.org/en/1", "org/", None, "com/de/", None, None, None, "org/", None, None]
+    assert [r.verdict for r in found] == ["block", "block", "allow", "allow", "block", "block"] + ["allow"] * 5
 
 
 def test_licences_are_inherited_from_the_nearest_directory(spark):
-    rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/a/b/c.py", "x"), (3, "r/a/COPYING", licenses.TEMPLATES[8][1]),
+    rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/a/b/c.py", "x"), (3, "r/a/COPYING", "GNU General Public License\n Version 3, 29 June 2007"),
             (4, "z/q", None), (5, None, "Licensed under the Apache License, Version 2.0"), (6, "r/d.py", "")]
     found = licenses.scan_licences(spark.createDataFrame(rows, "file_id long, path string, text string"))
     assert {r.file_id: (r.licence, r.source) for r in found.collect()} == {
@@ -232,6 +263,21 @@ def test_linked_and_wrapped_licence_notices(spark):
     assert [r.licence for r in found.orderBy("file_id").collect()] == ["CC-BY-SA-4.0", "GPL-3.0-or-later", "GPL-2.0-or-later", "MIT", "GPL-3.0-only"]
 
 
+@pytest.mark.parametrize(("text", "licence"), [
+    ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 3.0 Unported License", "CC-BY-ND-3.0"),
+    ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0-only"),
+    ("SPDX-License-Identifier: MIT", "MIT"), ("SPDX-License-Identifier: Zlib", None),
+    ("This work is licensed under the GNU Affero General Public License, version 3", "AGPL-3.0-only"),
+    ("This work is licensed under the GNU Affero General Public License, version 1", None),
+    ("Licensed under the Apache License, Version 1.1", None), ("Released under the MIT License.", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"),
+    ("Copyright 2020 Ann\n\n" + licenses.MIT_TERMS, "MIT"), ("Released under the Foo License.", None), ("No licence is given for this text.", None)])
+def test_licence_of_a_notice(spark, text, licence):
+    files = spark.createDataFrame([(1, "a/LICENSE", text)], "file_id long, path string, text string")
+    assert licenses.scan_licences(files).first().licence == licence
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = personal_data.fit_span_model(none)
