@@ -3,7 +3,8 @@
 Texts that repeat themselves go, then all but one of each group of near copies,
 then documents that contain benchmark passages. Personal data in the rest is
 redacted, and the texts are packed into sequences. Each stage's result is
-stored, so a later stage that fails doesn't repeat the earlier ones.
+stored; a run that is given the folder of one that broke off goes on after its last
+finished stage.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from panelkit.llm.packing import pack_documents
 from panelkit.llm.personal_data import fit_span_model, redact_documents
 from panelkit.llm.quality_rules import drop_repetitive
 from panelkit.session import run_dir
+from panelkit.sources.versions import is_complete
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,10 +58,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents in ``data_dir``, stored below the shared folder."""
-    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), run_dir(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents in ``data_dir``, stored in ``folder`` or a new one below the shared folder."""
+    docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), folder or run_dir(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not is_complete(spark, path):
+            stage(spark, docs, data_dir).write.mode("overwrite").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
