@@ -107,8 +107,7 @@ CONTAMINATED = "n_hit > 0 AND 20 * n_hit >= n_words"
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` of which less than a twentieth is benchmark text."""
     bad = benchmark_hits(docs, benchmark).where(CONTAMINATED).select("key").distinct()
-    return docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(
-        bad, F.col("__key") == bad["key"], "left_anti").drop("__key")
+    return docs.join(bad, F.xxhash64(docs["doc_id"], docs["text"]) == bad["key"], "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

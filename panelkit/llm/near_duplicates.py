@@ -258,10 +258,11 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(docs)
     kept = (classes.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "key")).alias("first"))
             .select("first.key"))
-    rows = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    name = max(docs.columns, key=len) + "_key"
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
     wordless = classes.where("root is null").select("key").distinct()
-    first = rows.join(kept, F.col("__key") == kept["key"], "left_semi").dropDuplicates(["__key"])
-    return first.unionByName(rows.join(wordless, F.col("__key") == wordless["key"], "left_semi")).drop("__key")
+    first = rows.join(kept, F.col(name) == kept["key"], "left_semi").dropDuplicates([name])
+    return first.unionByName(rows.join(wordless, F.col(name) == wordless["key"], "left_semi")).drop(name)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

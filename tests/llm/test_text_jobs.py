@@ -88,6 +88,33 @@ def test_near_duplicate_classes(docs):
     assert len(kept) == 20 + 1 + 2 + 2 + 1 + 1 and {25, 26, 27, 29} <= set(kept)
 
 
+def test_links_of_all_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    runs = {}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        w = words(text)
+        runs[doc_id] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+    holders, common = {}, Counter()
+    for doc_id, own in runs.items():
+        for run in own:
+            common.update((other, doc_id) for other in holders.get(run, ()))
+            holders.setdefault(run, []).append(doc_id)
+    links = Counter()
+    for (a, b), n in common.items():
+        if n >= 0.8 * (len(runs[a]) + len(runs[b]) - n):
+            links.update((a, b))
+    found = {r.doc_id: r.n_links for r in near_duplicates.document_classes(spark, sf001).collect()}
+    assert set(found) == set(runs) and all(found[d] <= links[d] for d in found)
+    assert sum(found.values()) >= 0.9 * sum(links.values()) > 0
+
+
+def test_clashing_column_names(docs):
+    named = docs.withColumnsRenamed({"key": "__key"})
+    assert near_duplicates.keep_one_per_class(named).columns == named.columns
+    benchmark = docs.limit(1).withColumnRenamed("doc_id", "item_id")
+    assert benchmark_overlap.drop_contaminated(named, benchmark).columns == named.columns
+
+
 def test_links_of_a_group_larger_than_a_part(spark):
     draw = random.Random(8)
     base = [draw.choice(WORDS) + str(k) for k in range(60)]
