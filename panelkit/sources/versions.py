@@ -56,6 +56,10 @@ class VersionedTable:
         found = [status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith("version=")]
         return {int(p.getName().split("=")[1]): is_complete(self.spark, p.toString()) for p in found}
 
+    def exists(self) -> bool:
+        """Whether a version is complete."""
+        return any(self._versions().values())
+
     def read(self) -> DataFrame:
         """The newest complete version."""
         complete = [version for version, done in self._versions().items() if done]
