@@ -32,8 +32,8 @@ from panelkit.session import ensure_checkpoint_dir
 FILTERS = "ABCDE"
 SHORT, VARIED, SHOUTED, MARKS, COPY = (1 << k for k in range(5))
 CAPITALS, SIGNS = bytes(range(0x41, 0x5B)), re.compile(rb"[#$%&*|]")
-#: Bytes of text in a range, and of the texts that a task remembers.
-RANGE_BYTES, MEMORY_BYTES = 64 << 20, 32 << 20
+#: Bytes of text in a range, and of the texts that a task remembers. Beyond so many ranges they get larger instead.
+RANGE_BYTES, MEMORY_BYTES, MOST_RANGES = 16 << 20, 32 << 20, 200_000
 #: Texts drawn for each range to place the boundaries. They decide how even the ranges are, nothing else.
 DRAWN = 32
 
@@ -122,7 +122,7 @@ def failed_filters(docs: DataFrame, range_bytes: int = RANGE_BYTES, memory_bytes
                         F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "part", F.length("text").alias("n_chars"), F.col("text").cast("binary").alias("data"))
     rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("data")), F.lit(0))).first()
-    ranges = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // range_bytes))
+    ranges = max(docs.sparkSession.sparkContext.defaultParallelism, min(MOST_RANGES, -(-size // range_bytes)))
     cuts = boundaries(texts, ranges, rows)
     fields = ("doc_id", "part", "failed", "place", "data")
 
