@@ -30,6 +30,8 @@ from panelkit.session import ensure_checkpoint_dir
 MIN_LETTERS, MIN_COUNT, FORM_RATIO = 6, 5, 5
 #: Words of the longest list that one task scans, and different words that a task counts before passing them on.
 LONGEST_LIST, COUNTED = 50_000, 200_000
+#: Words whose lists one task scans.
+WORDS_IN_TASK = 20_000
 #: Words in this many pieces aren't cut further: few words differ only in so small a piece.
 FINEST = 64
 #: Letters are a-z and all from À to ÿ; A-Z are read in lower case. In Latin-1 every one is a byte.
@@ -102,6 +104,7 @@ def near_words(words: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
                      for a, b in ((words[i], words[k]), (words[k], words[i]))]
             yield pa.RecordBatch.from_arrays([pa.array([p[side] for p in pairs], pa.string()) for side in (0, 1)], ["word", "near"])
 
+    tasks = max(words.sparkSession.sparkContext.defaultParallelism, words.count() // WORDS_IN_TASK)
     found, open_, pieces = None, words.select("word"), 2
     while True:
         # A word of m letters and one of m or m + 1 agree before and after one of the pieces of m letters.
@@ -111,7 +114,7 @@ def near_words(words: DataFrame, longest_list: int = LONGEST_LIST) -> DataFrame:
         lists = filed.groupBy("rest").agg(F.count("*").alias("size")).where("size > 1")
         longest_list = longest_list if pieces < FINEST else 1 << 62
         pairs = (filed.join(lists.where(F.col("size") <= longest_list), "rest").groupBy("rest")
-                 .agg(F.sort_array(F.collect_list("word")).alias("words")).select("words")
+                 .agg(F.sort_array(F.collect_list("word")).alias("words")).select("words").repartition(tasks)
                  .mapInArrow(scan, "word string, near string"))
         found = pairs if found is None else found.unionByName(pairs)
         long = lists.where(F.col("size") > longest_list).select("rest").checkpoint()
