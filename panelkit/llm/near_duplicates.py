@@ -5,10 +5,12 @@ similarity of at least 0.8. Texts with equal sets are one node, however many
 copies there are. A forest of prefix tries finds the candidates: each tree
 files a node under a row of MinHash values, and nodes that share the first few
 of them meet. The shared prefix is shortened until the trees together reach the
-wanted recall at the threshold. Nodes that candidates connect form a group, in
-which all pairs are compared run by run. Links join nodes into classes. Pairs are
-never rows: small cells of a group compare their nodes and return one link and
-the number of links for each, so a group of n near copies costs n rows a part.
+wanted recall at the threshold. Nodes that candidates connect form a group. In a
+large group each node is compared with the group's typical text first: two nodes
+that are close enough to it are linked for certain, and such links are counted
+without looking at pairs. Only the other pairs are compared run by run, in small
+cells that return one link and the number of links for each node. Links join nodes
+into classes.
 
 A text of one to four words is a single run. Texts without words, null ones
 included, resemble nothing and are classes of their own. Repeated rows count as
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import WORD_BASE, RunningHash, TextBlock, blocks, mix
+from panelkit.operators.joins import join_summary
 from panelkit.session import ensure_checkpoint_dir
 
 WIDTH, THRESHOLD, RECALL, TREES, DEPTH = 5, 0.8, 0.99, 20, 12
@@ -34,6 +37,8 @@ SKETCH_BITS, SKETCH_LIMIT = 128, 30
 #: Large groups are compared part by part. A part has about so many sketches, or so many
 #: nodes with so many word runs.
 PART_SKETCHES, PART_NODES, PART_RUNS = 512, 128, 1_000_000
+#: So many members, about, tell what is typical of a large group.
+DRAWN = 64
 SKETCH = np.random.default_rng(3).integers(1, 2**63, (DEPTH * TREES + SKETCH_BITS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -96,15 +101,20 @@ def signatures(docs: DataFrame, width: int, prefix: int) -> DataFrame:
         run, "key long, node long, size long, low long, high long, labels array<long>")
 
 
-def in_cells(rows: DataFrame) -> DataFrame:
+def in_cells(rows: DataFrame, group: str, capacity: int) -> DataFrame:
     """``rows`` once for each part of their group that theirs has to meet.
 
-    A group of ``parts`` parts becomes cells, each of two parts or one with itself,
-    so that every pair of the group meets in a cell and no cell is large.
+    Every row that isn't ``settled`` meets all others of its group; settled ones don't meet each other.
+    A cell is made of two parts, or one with itself, and a part has a ``weight`` of about ``capacity``.
     """
-    return (rows.withColumn("part", F.expr("cast(pmod(node, parts) as int)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, cast(parts as int) - 1)")))
-            .withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other")).drop("other", "parts"))
+    parts = rows.groupBy(group).agg(*(
+        F.ceil(F.coalesce(F.sum(F.when(which, F.col("weight"))), F.lit(0)) / capacity).cast("int").alias(name)
+        for name, which in (("old", F.col("settled")), ("new", ~F.col("settled"))))).where("new > 0")
+    return (rows.join(parts, group)
+            .withColumn("part", F.expr("cast(if(settled, pmod(node, greatest(old, 1)), old + pmod(node, new)) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(if(settled, old, 0), old + new - 1)")))
+            .withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other"))
+            .drop("other", "old", "new", "settled", "weight"))
 
 
 def roots_of(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -123,11 +133,18 @@ def roots_of(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
     """Links that connect all nodes which share a prefix in some tree and can reach the threshold.
 
-    The pairs stay in their cell; it returns one link for each node that has a partner.
+    Nodes that share a prefix are first compared with one of them. Those that it can be linked to are
+    connected by that, so only the rest is compared with all. These pairs stay in their cell; it
+    returns one link for each node that has a partner.
     """
     filed = nodes.select(F.explode("labels").alias("label"), "node", "size", "low", "high")
-    shared = filed.groupBy("label").count().where("count > 1").selectExpr("label", f"ceil(count / {PART_SKETCHES}) parts")
-    cells = (in_cells(filed.join(shared, "label")).repartition("label", "a", "b").groupBy("label", "a", "b")
+    shared = (filed.groupBy("label").agg(F.count("*").alias("count"), F.min(F.struct("node", "size", "low", "high")).alias("first"))
+              .where("count > 1").drop("count"))
+    near = F.expr(f"""bit_count(low ^ first.low) + bit_count(high ^ first.high) <= {SKETCH_LIMIT}
+        AND least(size, first.size) >= {threshold}D * greatest(size, first.size)""")
+    met = filed.join(shared, "label").select("label", "node", "size", "low", "high", F.col("first.node").alias("first"),
+                                             near.alias("settled"), F.lit(1).alias("weight")).checkpoint()
+    cells = (in_cells(met.drop("first"), "label", PART_SKETCHES).repartition("label", "a", "b").groupBy("label", "a", "b")
              .agg(F.sort_array(F.collect_list(F.struct("node", "part", "size", "low", "high"))).alias("members")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +166,64 @@ def candidates(nodes: DataFrame, threshold: float) -> DataFrame:
             a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    return cells.select("a", "b", "members").mapInArrow(run, "a long, b long").distinct().checkpoint()
+    direct = met.where("settled AND node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return direct.union(cells.select("a", "b", "members").mapInArrow(run, "a long, b long")).distinct().checkpoint()
+
+
+def distances(members: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """How far each member of a large group is from the group's typical text: ``off``, and the group's ``room``.
+
+    The typical text has the runs that most of some drawn members hold. If a set lacks d of its r runs
+    and has a others, its distance is d + threshold * a. Two sets share at least the typical runs that
+    neither lacks, so they reach the threshold for certain if their distances add up to no more than
+    (1 - threshold) * r. Which members were drawn only decides how many pairs that settles.
+    """
+    def typical(group: pa.Table) -> pa.Table:
+        runs, held = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in group.column("runs")]), return_counts=True)
+        return pa.table({"root": group.column("root")[:1], "typical": pa.array([runs[2 * held > group.num_rows].tobytes()], pa.binary())})
+
+    def measure(part: pa.Table, shared: pa.Table) -> pa.Table:
+        runs = np.frombuffer(shared.column("typical")[0].as_buffer(), np.uint64) if shared.num_rows else np.zeros(0, np.uint64)
+        off = []
+        for value in part.column("runs"):
+            own = np.frombuffer(value.as_buffer(), np.uint64)
+            common = len(np.intersect1d(own, runs, assume_unique=True))
+            off.append(int(np.ceil(1000 * (len(runs) - common + threshold * (len(own) - common)) - 1e-6)))
+        room = int(np.floor(1000 * (1 - threshold) * len(runs) + 1e-6))
+        return part.select(["node", "root", "copies"]).append_column("off", pa.array(off, pa.int64())).append_column(
+            "room", pa.array([room] * len(off), pa.int64()))
+
+    own = members.join(large, "root")
+    drawn = own.where("pmod(xxhash64(node), every) = 0").select("root", "runs").groupBy("root").applyInArrow(typical, "root long, typical binary")
+    copied = drawn.join(large, "root").select("root", "typical", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
+    dealt = own.select("node", "root", "copies", "runs", F.expr("pmod(node, parts)").alias("part"))
+    return (dealt.groupBy("root", "part").cogroup(copied.groupBy("root", "part"))
+            .applyInArrow(measure, "node long, root long, copies long, off long, room long").checkpoint())
+
+
+def certain_links(placed: DataFrame) -> DataFrame:
+    """Links that follow from distances alone, counted by sorting the distances that occur in a group."""
+    tally = placed.where("off <= room").groupBy("root", "room", "off").agg(F.sum("copies").alias("copies"))
+    steps = tally.selectExpr("root", "off", "off AS at", "0 AS asks", "copies").union(
+        tally.selectExpr("root", "off", "room - off", "1", "0L"))
+    upto = Window.partitionBy("root").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    reached = steps.withColumn("reached", F.sum("copies").over(upto)).where("asks = 1").select("root", "off", "reached")
+    first = placed.groupBy("root").agg(F.min(F.struct("off", "node")).alias("first")).selectExpr("root", "first.node AS b")
+    return (join_summary(join_summary(placed, reached, ["root", "off"]), first, ["root"])
+            .selectExpr("node AS a", "b", "reached - if(2 * off <= room, copies, 0) AS linked").where("linked > 0"))
 
 
 def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Per node and cell of its group: a node it is linked to, and how many rows its links lead to.
+    """Per node: nodes it is linked to, and how many rows its links lead to, in one or more rows.
 
-    Within a group of candidates all pairs are compared, run by run.
+    In a large group, members are first compared with its typical text. Pairs for which that doesn't
+    prove a link, and all pairs of small groups, are compared run by run.
     """
     wanted = groups.join(nodes.select("node", "key", "size", "copies"), "node").checkpoint()
-    parts = wanted.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / PART_NODES), F.ceil(F.sum("size") / PART_RUNS)).alias("parts"))
+    large = wanted.groupBy("root").agg(F.count("*").alias("n"), F.sum("size").alias("runs")).where(
+        f"n > {PART_NODES} OR runs > {PART_RUNS}").selectExpr(
+        "root", f"ceil(greatest(n / {PART_NODES}, runs / {PART_RUNS})) AS parts",
+        f"ceil(greatest(n / {DRAWN}, runs / {PART_RUNS})) AS every").checkpoint()
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -168,20 +232,27 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "runs": pa.array(own, pa.binary())})
 
     texts = docs.join(wanted.select("node", "key"), "key").select("node", "text").mapInArrow(sets, "node long, runs binary")
-    placed = wanted.select("node", "root", "copies").join(parts, "root")
+    members = texts.dropDuplicates(["node"]).join(wanted.select("node", "root", "copies", "size"), "node").checkpoint()
+    placed = distances(members, large, threshold)
+    furthest = placed.groupBy("root").agg(F.max("off").alias("furthest"))
+    open_pairs = join_summary(placed, furthest, ["root"]).select("node", "off", "room", (F.col("off") + F.col("furthest") > F.col("room")).alias("open"))
+    unsure = (members.join(open_pairs, "node", "left").where("coalesce(open, true)")
+              .select("node", "root", "copies", "runs", F.coalesce("off", F.lit(0)).alias("off"), F.coalesce("room", F.lit(-1)).alias("room"),
+                      F.expr("coalesce(2 * off <= room, false)").alias("settled"),
+                      F.greatest("size", F.lit(PART_RUNS // PART_NODES)).alias("weight")))
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
-        node, part, copies = (cell.column(c).to_numpy() for c in ("node", "part", "copies"))
+        node, part, copies, off = (cell.column(c).to_numpy() for c in ("node", "part", "copies", "off"))
         runs = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell.column("runs")]
         size = np.array([len(r) for r in runs])
         codes = np.unique(np.concatenate(runs), return_inverse=True)[1]
         runs, held = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(codes), bool)
-        a, b = cell.column("a")[0].as_py(), cell.column("b")[0].as_py()
+        a, b, room = (cell.column(c)[0].as_py() for c in ("a", "b", "room"))
         others, links = np.flatnonzero(part == b), [np.zeros((2, 0), np.int64)]
         for x in np.flatnonzero(part == a):
             y = others[others > x] if a == b else others
-            y = y[np.minimum(size[x], size[y]) >= threshold * np.maximum(size[x], size[y])]
+            y = y[(off[x] + off[y] > room) & (np.minimum(size[x], size[y]) >= threshold * np.maximum(size[x], size[y]))]
             if len(y):
                 held[runs[x]] = True
                 common = np.add.reduceat(held[np.concatenate([runs[k] for k in y])], np.cumsum(size[y]) - size[y], dtype=np.int64)
@@ -193,8 +264,8 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
         some = np.flatnonzero(linked)
         return pa.table({"a": node[some], "b": node[roots_of(len(node), x, y)[some]], "linked": linked[some].astype(np.int64)})
 
-    return (in_cells(texts.dropDuplicates(["node"]).join(placed, "node")).groupBy("root", "a", "b")
-            .applyInArrow(compare, "a long, b long, linked long"))
+    compared = in_cells(unsure, "root", PART_RUNS).groupBy("root", "a", "b").applyInArrow(compare, "a long, b long, linked long")
+    return certain_links(placed).union(compared)
 
 
 def contracted(links: DataFrame) -> DataFrame:

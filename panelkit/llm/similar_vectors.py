@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.llm.near_duplicates import components, in_cells, roots_of
+from panelkit.llm.near_duplicates import components, roots_of
 from panelkit.session import ensure_checkpoint_dir
 
 THRESHOLD, RECALL = 0.9, 0.98
@@ -139,6 +139,17 @@ def descended(graph: DataFrame, nodes: DataFrame, width: int, neighbours: int, l
     return merged(graph.union(groups.mapInArrow(compare, f"node long, near {NEAR}")), neighbours, link)
 
 
+def in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` once for each part of their group that theirs has to meet.
+
+    A group of ``parts`` parts becomes cells, each of two parts or one with itself,
+    so that every pair of the group meets in a cell and no cell is large.
+    """
+    return (rows.withColumn("part", F.expr("cast(pmod(node, parts) as int)"))
+            .withColumn("other", F.explode(F.expr("sequence(0, cast(parts as int) - 1)")))
+            .withColumn("a", F.least("part", "other")).withColumn("b", F.greatest("part", "other")).drop("other", "parts"))
+
+
 def counted_links(graph: DataFrame, nodes: DataFrame, width: int, threshold: float, link: int) -> DataFrame:
     """Per node with links and cell of its group: a node it's linked to, and how many rows its links lead to."""
     likely = graph.select(F.col("node").alias("a"), F.explode("near").alias("near")).where(F.col("near.closeness") >= link)

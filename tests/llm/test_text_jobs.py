@@ -115,21 +115,26 @@ def test_clashing_column_names(docs):
     assert benchmark_overlap.drop_contaminated(named, benchmark).columns == named.columns
 
 
-def test_links_of_a_group_larger_than_a_part(spark):
+@pytest.mark.parametrize("length, edits", [(60, 1), (200, 5), (300, 2)])
+def test_links_of_a_group_larger_than_a_part(spark, length, edits):
+    """From groups in which most pairs must be compared to those that the typical text settles."""
     draw = random.Random(8)
-    base = [draw.choice(WORDS) + str(k) for k in range(60)]
+    base = [draw.choice(WORDS) + str(k) for k in range(length)]
     rows = []
     for i in range(300):
         own = list(base)
-        own[draw.randrange(60)] = f"own{i}"
+        for k in range(draw.randint(1, edits)):
+            own[draw.randrange(length)] = f"own{i}-{k}"
         rows.append((i, " ".join(own)))
-    rows += [(300, " ".join(reversed(base))), (301, None)]
+    rows += [(300, " ".join(reversed(base))), (301, None), (302, rows[5][1]), (303, rows[5][1])]
     runs = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in rows for w in [words(t)]}
     near = lambda a, b: 5 * len(a & b) >= 4 * len(a | b) > 0
-    expected = {i: sum(near(runs[i], runs[j]) for j in runs if j != i) for i in runs}
+    links = {i: [j for j in runs if j != i and near(runs[i], runs[j])] for i in runs}
+    least = {i: i for i in runs}
+    for _ in runs:
+        least = {i: min(least[j] for j in (i, *links[i])) for i in runs}
     found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.n_links for r in found} == expected
-    assert {r.class_id for r in found} == {0, 300, 301}
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (least[i], len(links[i])) for i in runs}
 
 
 def test_benchmark_passages_and_short_items(spark, docs, texts):
