@@ -236,8 +236,8 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
     placed = distances(members, large, threshold)
     furthest = placed.groupBy("root").agg(F.max("off").alias("furthest"))
     open_pairs = join_summary(placed, furthest, ["root"]).select("node", "off", "room", (F.col("off") + F.col("furthest") > F.col("room")).alias("open"))
-    unsure = (members.join(open_pairs, "node", "left").where("coalesce(open, true)")
-              .select("node", "root", "copies", "runs", F.coalesce("off", F.lit(0)).alias("off"), F.coalesce("room", F.lit(-1)).alias("room"),
+    unsure = (wanted.join(open_pairs, "node", "left").where("coalesce(open, true)")
+              .select("node", "root", "copies", F.coalesce("off", F.lit(0)).alias("off"), F.coalesce("room", F.lit(-1)).alias("room"),
                       F.expr("coalesce(2 * off <= room, false)").alias("settled"),
                       F.greatest("size", F.lit(PART_RUNS // PART_NODES)).alias("weight")))
 
@@ -264,7 +264,8 @@ def verified(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, t
         some = np.flatnonzero(linked)
         return pa.table({"a": node[some], "b": node[roots_of(len(node), x, y)[some]], "linked": linked[some].astype(np.int64)})
 
-    compared = in_cells(unsure, "root", PART_RUNS).groupBy("root", "a", "b").applyInArrow(compare, "a long, b long, linked long")
+    compared = (in_cells(unsure, "root", PART_RUNS).join(members.select("node", "runs"), "node").groupBy("root", "a", "b")
+                .applyInArrow(compare, "a long, b long, linked long"))
     return certain_links(placed).union(compared)
 
 
