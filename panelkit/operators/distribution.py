@@ -2,7 +2,7 @@
 
 Exact quantiles are computed without gathering a group into one task. Spark's
 ``percentile`` merges every distinct value of a group in one place; here a
-mergeable sketch (``percentile_approx``) first brackets each wanted order
+mergeable sketch (``sketch_quantiles``) first brackets each wanted order
 statistic between two values, exact counts below the bracket are taken as
 ordinary partial aggregates, and only the few values inside a bracket are
 sorted to read off the exact order statistic, as distinct values with their
@@ -14,6 +14,8 @@ back to its whole group, so the result is always exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,22 @@ def histogram(df: DataFrame, value: str, width: float) -> DataFrame:
     )
 
 
+def sketch_quantiles(value: str, probs: list[float], accuracy: int) -> F.Column:
+    """Aggregate: an array of values of the group near the ranks ``ceil(p * n)``; NULL for a group without values.
+
+    A KLL sketch, since merging one costs no more however many were merged
+    before. (``percentile_approx`` keeps ever more values with each merge, so its
+    time grows with the square of the number of tasks.) Ranks are exact in groups
+    smaller than the sketch, and otherwise within about ``n / accuracy``, or
+    ``n / 9600`` if that is more, with 99% confidence.
+    """
+    # The rank error of a sketch of size k is 2.296 / k ** 0.9021.
+    size = min(65535, math.ceil((2.296 * accuracy) ** (1 / 0.9021)))
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), size)
+    ranks = F.array(*[F.lit(float(p)) for p in probs])
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
+
+
 def stored_values(df: DataFrame, value: str) -> DataFrame:
     """Rows of ``df`` with a value, checkpointed to ``spark.checkpoint.dir``.
 
@@ -123,8 +141,8 @@ def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], n
     hi_p = [min(1.0, p + margin) for p in probs]
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_ap"),
-    )
+        sketch_quantiles("_v", lo_p + hi_p, accuracy).alias("_ap"),
+    ).checkpoint()  # A sketch drawn again may give other brackets.
     k = len(probs)
     # One target per (group, probability): the two order statistics around
     # position (n - 1) * p and the bracket that should hold both.
@@ -178,12 +196,12 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
                      names: list[str], accuracy: int = 1000) -> DataFrame:
     """Approximate quantiles per group from a mergeable sketch, with the exact count.
 
-    Each result is a value of the group whose rank is within ``n / accuracy`` of
-    ``ceil(p * n)``; memory per group is bounded by the accuracy, not the group.
+    Each result is a value of the group whose rank is within about ``n / accuracy``
+    of ``ceil(p * n)`` (see ``sketch_quantiles``); memory per group is bounded by the accuracy, not the group.
     """
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     out = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probs, accuracy).alias("_q"))
+        F.count(F.lit(1)).alias("n"), sketch_quantiles("_v", probs, accuracy).alias("_q"))
     return out.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 

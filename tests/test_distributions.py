@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,19 @@ def test_approx_quantiles_bounded_by_rank(spark):
     assert r.n == 100_000 and abs((r.m + 1) - 50_000) <= 1000
 
 
+def test_sketches_of_many_tasks_merge_in_time(spark):
+    # 300 tasks with 1,000 values of each of 20 groups; merging them must not take longer with each one.
+    df = spark.range(0, 6_000_000, 1, 300).select((F.col("id") % 20).alias("g"), F.floor(F.col("id") / 20).alias("v"))
+    started = time.monotonic()
+    got = approx_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], ["a", "b", "c"]).collect()
+    assert time.monotonic() - started < 12
+    assert len(got) == 20
+    for r in got:
+        assert r.n == 300_000
+        for p, v in ((0.25, r.a), (0.5, r.b), (0.75, r.c)):
+            assert abs(v + 1 - p * r.n) <= 0.01 * r.n
+
+
 @pytest.mark.parametrize("margin", [2e-4, 0.0])
 def test_exact_quantiles_with_one_dominant_value(spark, margin):
     # A third of the rows share one value; the rest are spread around it.
