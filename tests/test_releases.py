@@ -163,6 +163,22 @@ def test_stream_missing_share_equals_batch(spark, sf001, scratch):
     assert rows(got.drop("batch_id")) == expected
 
 
+def test_distinct_cells_are_spread_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(rel, "TASK_ROWS", 1000)
+    facts = spark.range(4000).selectExpr(
+        "concat('E', id % 2000) country_code", "concat('I', id % 2) indicator_code", *[f"cast(id % 2000 as double) x{y}" for y in range(2000, 2022)])
+    tasks = Counter(r.task for r in rel.base_cells(facts).withColumn("task", F.spark_partition_id()).collect())
+    assert sum(tasks.values()) == 2000 * 22
+    assert max(tasks.values()) <= 1000
+
+
+def test_missing_share_counts_a_year_once(spark):
+    cells = spark.createDataFrame([("A", "I", y, v) for y in (2009, 2010, 2019, 2020) for v in (1.0, 2.0)] + [("B", "I", 2012, 1.0)],
+                                  "country_code string, indicator_code string, year int, value double")
+    economies = spark.createDataFrame([("A", "High income"), ("B", "Low income")], "country_code string, income_group string")
+    assert missing_share_from_cells(cells, economies).first()[1:4] == (2, 20, 17)
+
+
 def size_of(folder):
     return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
 
