@@ -16,19 +16,25 @@ from __future__ import annotations
 import re
 import zlib
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.boosting import BoostedTrees
+from panelkit.llm.boosting import LEVELS, BoostedTrees
 from panelkit.llm.text import blocks
 
 KINDS = ("email", "ip", "card", "phone")
+BLOCK_ROWS = 1 << 16
+STEPS = 1 << 12
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -38,6 +44,8 @@ NUMBER = re.compile(r"[0-9]++(?:[ ().\-/]{1,3}[0-9]++)*+")
 GROUP = re.compile("[0-9]+")
 BESIDE_LEFT = re.compile(r"[0-9]([ ().\-/]{1,3})$")
 BESIDE_RIGHT = re.compile(r"([ ().\-/]{1,3})[0-9]")
+DIGITS = frozenset("0123456789")
+ANY_DIGIT = str.maketrans("123456789", "0" * 9)
 SPELLED_SIGN = re.compile(r"(?i)\s?[(\[]\s?at\s?[)\]]\s?")
 SPELLED_DOMAIN = re.compile(r"(?i)[a-z0-9-]++(?:(?:\.|\s?[(\[]\s?dot\s?[)\]]\s?)[a-z0-9-]++)+")
 CONTACT = re.compile(r"(?i)call|phone|tel|fax|mail|contact|card|visa|address|mobile")
@@ -97,10 +105,15 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def proposals(text: str) -> list[Span]:
-    """Every stretch that could be personal data; they may overlap."""
+def proposals(text: str, start_at: int = 0, end_at: int | None = None) -> list[Span]:
+    """Every stretch that could be personal data; they may overlap.
+
+    Numbers that don't reach into the part from ``start_at`` to ``end_at`` are left out.
+    """
     found = []
     for m in NUMBER.finditer(text):
+        if m.end() <= start_at or end_at is not None and m.start() > end_at:
+            continue
         groups = [g.span() for g in GROUP.finditer(text, *m.span())]
         for i, (start, _) in enumerate(groups):
             count, opened = 0, start - (text[max(0, start - 1):start] == "(")
@@ -115,18 +128,24 @@ def proposals(text: str) -> list[Span]:
     return found + list(spelled_emails(text))
 
 
-def describe(text: str, span: Span) -> list[float]:
+def describe(text: str, span: Span) -> list[int]:
     """Form and surroundings of a proposal, without the marks that the strict patterns ask for."""
     start, end, kind = span
     inside, before, after = text[start:end], text[max(0, start - 24):start].rstrip("+"), text[end:end + 24]
-    digits = digits_of(inside)
+    form = describe_form(kind, *(part.translate(ANY_DIGIT) for part in (inside, before, after)))
+    return [*form, len(DIGITS.intersection(inside))]
+
+
+@lru_cache(1 << 14)
+def describe_form(kind: str, inside: str, before: str, after: str) -> tuple[int, ...]:
+    """What doesn't depend on which digits a proposal has; logs repeat the same few forms."""
     groups = [len(g) for g in GROUP.findall(inside)] or [0]
     beside = [BESIDE_LEFT.search(before), BESIDE_RIGHT.match(after)]
-    return [KINDS.index(kind), len(inside), len(digits), len(groups), groups[0], groups[-1], max(groups),
+    return (KINDS.index(kind), len(inside), sum(groups), len(groups), groups[0], groups[-1], max(groups),
             inside.count("."), inside.count("-"), inside.count(" "), inside.count("("),
-            len(set(digits)), before[-1:].isalnum(), after[:1].isalnum(),
+            before[-1:].isalnum(), after[:1].isalnum(),
             len(CONTACT.findall(before)), len(REFERENCE.findall(before)), len(digits_of(before + after)),
-            *(0 if m is None else 1 if m[1] == " " else 2 for m in beside)]
+            *(0 if m is None else 1 if m[1] == " " else 2 for m in beside))
 
 
 def rewritten(text: str, span: Span) -> Iterator[tuple[str, list[Span]]]:
@@ -191,58 +210,111 @@ def apart(spans: list[Span], taken: list[Span]) -> list[Span]:
     return [spans[k] for k in np.flatnonzero(reach[np.searchsorted(starts, end)] <= begin)]
 
 
-def fit_span_model(docs: DataFrame, sample: int = 4000, precision: float = 0.95) -> SpanModel:
-    """Learn what personal data looks like from about ``sample`` documents.
+def span_examples(docs: DataFrame) -> DataFrame:
+    """What all texts teach about proposals: their features as bytes, and how often each case occurs.
 
-    Of each document, up to 10 strict finds are rewritten and up to 50 other
-    proposals looked at. Proposals that match a rewritten find are personal data,
-    those that cut or exceed it are not. The others are unknown: they count as
-    ordinary text only if they score below nearly all held-out rewritten finds,
-    and are left out otherwise. Trees are fitted on two thirds of the documents;
-    the threshold is the lowest one at which examples from the remaining third
-    are chosen with the given precision.
+    Every e-mail address and phone number found strictly is rewritten. Proposals
+    that match it are ``personal``, those that cut or exceed it are not. All
+    proposals apart from strict finds are listed too, but not ``known`` to be
+    either. Examples from a third of the texts are ``held`` out.
     """
-    share = min(1.0, sample / max(1, docs.count()))
-    rank = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
-    schema = "features array<double>, personal boolean, known boolean, held boolean"
+    def features(text: str, span: Span) -> bytes:
+        return bytes(min(value, LEVELS - 1) for value in describe(text, span))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            rows = []
-            for text in batch.column("text").to_pylist():
+            seen: Counter = Counter()
+            for text in batch.column("text").drop_null().to_pylist():
                 strict, held = strict_spans(text), zlib.crc32(text.encode()) % 3 == 0
-                others = apart(proposals(text), strict)
-                rows += [(describe(text, s), False, False, held) for s in others[::len(others) // 50 + 1]]
-                for find in [s for s in strict if s[2] in ("email", "phone")][:10]:
+                seen.update((features(text, s), False, False, held) for s in apart(proposals(text), strict))
+                for find in strict:
                     for example, spans in rewritten(text, find):
-                        rows += [(describe(example, s), s[:2] in [p[:2] for p in spans], True, held)
-                                 for s in proposals(example) if overlaps(s, spans)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(list(zip(*rows, strict=True)) or [()] * 4,
-                                                [pa.list_(pa.float64()), pa.bool_(), pa.bool_(), pa.bool_()], strict=True)],
-                ["features", "personal", "known", "held"])
-
-    rows = (docs.select("doc_id", "text").where(rank < F.lit(int(share * (1 << 30))))
-            .where("text rlike '[0-9@]'").mapInArrow(run, schema).collect())
-    rows.sort()
-    model = SpanModel(BoostedTrees())
-    features = np.array([r.features for r in rows], float)
-    personal, known, held = (np.array([r[c] for r in rows], bool) for c in ("personal", "known", "held"))
-    if not (personal & held).any() or len(set(personal[~held])) < 2:
-        return model
-    model.trees.fit(features[~held], personal[~held].astype(float))
-    chance = model.trees.chance(features)
-    used = known | (chance < np.quantile(chance[personal & held], 0.05))
-    if len(set(personal[used & ~held])) < 2:
-        return model
-    model.trees.fit(features[used & ~held], personal[used & ~held].astype(float))
-    chance, labels = model.trees.chance(features[used & held]), personal[used & held]
-    order = np.argsort(-chance)
-    right = np.cumsum(labels[order]) / np.arange(1, len(order) + 1)
-    last = np.append(chance[order][1:] < chance[order][:-1], True)
-    good = np.flatnonzero((right >= precision) & last)
-    if len(good):
-        model.threshold = float(max(0.5, chance[order][good[-1]]))
+                        seen.update((features(example, s), s[:2] in [p[:2] for p in spans], True, held)
+                                    for s in proposals(example, spans[0][0], spans[-1][1]) if overlaps(s, spans))
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(schema.names, (*key, n), strict=True)) for key, n in seen.items()], schema=schema)
+
+    schema = pa.schema([("features", pa.binary()), ("personal", pa.bool_()), ("known", pa.bool_()),
+                        ("held", pa.bool_()), ("n", pa.int64())])
+    return (docs.select("text").mapInArrow(run, "features binary, personal boolean, known boolean, held boolean, n long")
+            .groupBy("features", "personal", "known", "held").agg(F.sum("n").alias("n")))
+
+
+def example_blocks(docs: DataFrame) -> RDD:
+    """The examples as blocks of arrays: features, personal, known, held, n."""
+    def run(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray, ...]]:
+        for part in batched(rows, BLOCK_ROWS):
+            features, *others = zip(*part, strict=True)
+            yield np.frombuffer(b"".join(features), np.uint8).reshape(len(part), -1), *map(np.array, others)
+
+    examples = span_examples(docs).persist()
+    result = examples.coalesce(1 + examples.count() // BLOCK_ROWS).rdd.mapPartitions(run).persist()
+    result.count()
+    examples.unpersist()
+    return result
+
+
+def step_of(trees: BoostedTrees, features: np.ndarray) -> np.ndarray:
+    """Chances in ``STEPS`` equal steps, so that they can be counted."""
+    return np.minimum(trees.chance(features) * STEPS, STEPS - 1).astype(int)
+
+
+def held_out_chances(examples: RDD, trees: BoostedTrees) -> np.ndarray:
+    """How many held-out examples have each chance: first ordinary text, then personal data."""
+    def run(block: tuple[np.ndarray, ...]) -> np.ndarray:
+        features, personal, _, held, n = block
+        return np.bincount(personal * STEPS + step_of(trees, features), n * held, 2 * STEPS).reshape(2, STEPS)
+
+    return examples.map(run).treeReduce(np.add)
+
+
+def fit_trees(examples: RDD) -> BoostedTrees | None:
+    """Trees for the examples that aren't held out, if these are of both kinds."""
+    def run(block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        features, personal, _, held, n = block
+        return features[~held], personal[~held].astype(int), n[~held]
+
+    rows = examples.map(run).persist()
+    both = rows.map(lambda block: np.bincount(block[1], block[2], 2)).treeReduce(np.add).all()
+    trees = BoostedTrees().fit(rows) if both else None
+    rows.unpersist()
+    return trees
+
+
+def learn_spans(examples: RDD, precision: float) -> SpanModel:
+    """Fit twice: the first trees tell which of the unknown proposals are surely ordinary text."""
+    none = SpanModel(BoostedTrees())
+    first = None if examples.isEmpty() else fit_trees(examples)
+    personal = held_out_chances(examples, first)[1] if first else np.zeros(STEPS)
+    if not personal.any():
+        return none
+    lowest = np.searchsorted(np.cumsum(personal), 0.05 * personal.sum(), side="right")
+
+    def clear(block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        used = block[2] | (step_of(first, block[0]) < lowest)
+        return tuple(part[used] for part in block)
+
+    examples = examples.map(clear)
+    trees = fit_trees(examples)
+    if not trees:
+        return none
+    ordinary, personal = np.cumsum(held_out_chances(examples, trees)[:, ::-1], axis=1)[:, ::-1]
+    good = np.flatnonzero((personal > 0) & (personal >= precision * (personal + ordinary)))
+    return SpanModel(trees, max(0.5, float(good[0]) / STEPS)) if len(good) else none
+
+
+def fit_span_model(docs: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Learn what personal data looks like from every find and proposal in ``docs``.
+
+    Proposals that are not known to be personal data or not count as ordinary
+    text only if they score below nearly all held-out rewritten finds, and are
+    left out otherwise. Trees are fitted on two thirds of the texts; the
+    threshold is the lowest one at which examples from the remaining third are
+    chosen with the given precision.
+    """
+    examples = example_blocks(docs)
+    model = learn_spans(examples, precision)
+    examples.unpersist()
     return model
 
 

@@ -213,6 +213,22 @@ def test_local_numbers_and_spelled_addresses_are_added(spark):
         assert model.choose(around(part), []) == []
 
 
+def test_every_find_of_a_text_teaches_the_model(spark):
+    # All names and numbers are made up for the test.
+    draw = random.Random(4)
+    some = lambda n: "".join(draw.choices("0123456789", k=n))
+    line = lambda parts: " ".join(f"{' '.join(draw.choices(WORDS, k=8))} {part}" for part in parts)
+    mails = lambda: [f"{draw.choice(WORDS[:2])}@mail.example.org" for _ in range(12)]
+    texts = [line([*mails(), f"+1 ({some(3)}) {some(3)}-{some(4)}", f"{some(4)}-{some(2)}-{some(2)}", f"{some(2)}-{some(7)}-{some(1)}"])
+             for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    text = line(["555-123-4567", "ka"])
+    assert [text[a:b] for a, b, _ in personal_data.fit_span_model(docs).choose(text, [])] == ["555-123-4567"]
+    finds = sum(len(personal_data.strict_spans(t)) for t in texts)
+    cases = personal_data.span_examples(docs).where("personal and startswith(features, X'00')").agg({"n": "sum"}).first()[0]
+    assert finds == 150 * 13 and cases == 3 * 150 * 12
+
+
 def test_neighbouring_numbers_are_proposed_one_by_one():
     text = "555-123-4567 555-765-4321"
     found = {text[a:b] for a, b, _ in personal_data.proposals(text)}
