enrollment_trend_vintages: build a series once for every time it changes

Symptom: With many economies, tasks spilled to disk, since every cell was copied for each month in which it held before the months were summed up.
Evidence: On the panel tables at 100 times sf0.1 (6 cores, 5.4 GB heap), 2.6 million periods became 57.7 million rows: 1204 MB spilled to disk, 4093 MB shuffled, 747 CPU seconds, at most 889 MB of execution memory a task.
Fix: Each series is pivoted and filled once for each stretch of months in which none of its cells changes, and is listed for the months of that stretch only when the groups are summed up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 308 s, shuffle 4.34 -> 0.27 GB, spill 0.53 -> 0.00 GB, read 0.86 -> 0.84 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 1065 -> 201 MB; at 6 GB of input CPU 2493 -> 866 s, shuffle 12.49 -> 1.56 GB, spill 19.92 -> 0.00 GB, read 5.12 -> 4.97 GB, longest task 144 -> 16 s, peak JVM execution memory of a task 4097 -> 845 MB; with hot keys, at 1 GB of input CPU 589 -> 339 s, shuffle 3.64 -> 0.22 GB, spill 0.11 -> 0.00 GB, read 0.85 -> 0.83 GB, longest task 33 -> 5 s, peak JVM execution memory of a task 751 -> 189 MB.

@@ -1,8 +1,8 @@
 """The cells' past: which value held from when to when, and analyses of past states.
 
 The history is built from the feed in one pass, not by merging release after release: a
-release holds until the cell's next one. Any past state is a filter on the history, and
-many past states together are one join of moments to periods.
+release holds until the cell's next one. Any past state is a filter on the history. Many
+past states together need each series once for every time it changes, not once a state.
 """
 
 from __future__ import annotations
@@ -66,18 +66,32 @@ def enrollment_trend_vintages(history: DataFrame, economies: DataFrame, releases
     """The enrollment trend at the end of each calendar month that has a release.
 
     ``history`` may be limited to the enrollment series; the months come from all releases.
-    Each period of a cell is listed for the months whose end it covers, then all vintages
-    are filled and summed up together.
+    A series is filled once for each stretch of months in which none of its cells changes,
+    and then counts in every vintage of that stretch.
     """
-    months = releases.select(F.trunc("released_at", "month").alias("vintage")).distinct()
-    span = months.agg(F.min("vintage").alias("first"), F.max("vintage").alias("last"))
-    periods = history.where(F.col("indicator_code").isin(ENROLLMENT_CODES) & F.col("year").between(*RECENT) & F.col("value").isNotNull())
-    ends = periods.select(
-        *CELL_KEYS, "value", F.coalesce(F.trunc("valid_from", "month"), span.select("first").scalar()).alias("_from"),
-        F.coalesce(F.add_months(F.trunc("valid_to", "month"), -1), span.select("last").scalar()).alias("_to")
-    ).where("_from <= _to").withColumn("vintage", F.explode(F.expr("sequence(_from, _to, interval 1 month)")))
-    cells = ends.join(months, "vintage")
-    panel = panel_from_cells(cells, economies, ENROLLMENT_CODES, *RECENT, per=["vintage"])
-    long = filled_long(panel, *RECENT, ids=["vintage", "country_code", "income_group", "indicator_code"])
-    trend = with_band(group_mean_sd(long, ["vintage", "income_group", "indicator_code", "year"], "value", with_n=True))
+    months = releases.agg(F.collect_set(F.trunc("released_at", "month")).alias("months")).scalar()
+    panel = panel_from_cells(steady_cells(history, months), economies, ENROLLMENT_CODES, *RECENT, per=["since", "until"])
+    panel = panel.withColumn("vintages", F.array_intersect(F.expr("sequence(since, add_months(until, -1), interval 1 month)"), months))
+    long = filled_long(panel, *RECENT, ids=["vintages", "country_code", "income_group", "indicator_code"])
+    trend = with_band(group_mean_sd(long.withColumn("vintage", F.explode("vintages")),
+                                    ["vintage", "income_group", "indicator_code", "year"], "value", with_n=True))
     return trend.select("vintage", "income_group", "indicator_code", "year", F.col("n").alias("n_economies"), "mean", "sd", "lower", "upper")
+
+
+def steady_cells(history: DataFrame, months: Column) -> DataFrame:
+    """The recent enrollment cells of every stretch of months in which their series stays the same.
+
+    Stretches go from the month ``since`` to before the month ``until``, and a month counts
+    as it was at its end. ``months`` lists those in question. Several values of a cell hold
+    for the same time, so their mean stands for them, and no series has more than a few rows
+    a month.
+    """
+    periods = history.where(F.col("indicator_code").isin(ENROLLMENT_CODES) & F.col("year").between(*RECENT) & F.col("value").isNotNull()).select(
+        *CELL_KEYS, "value", F.coalesce(F.trunc("valid_from", "month"), F.array_min(months)).alias("_from"),
+        F.coalesce(F.trunc("valid_to", "month"), F.add_months(F.array_max(months), 1)).alias("_to")
+    ).where("_from < _to").groupBy(*CELL_KEYS, "_from", "_to").agg(F.avg("value").alias("value"))
+    series = Window.partitionBy("country_code", "indicator_code")
+    turns = F.array_union(F.collect_set("_from").over(series), F.collect_set("_to").over(series))
+    return periods.withColumn("_turns", turns).select(
+        *CELL_KEYS, "value", "_turns", F.explode(F.filter("_turns", lambda t: (t >= F.col("_from")) & (t < F.col("_to")))).alias("since")
+    ).withColumn("until", F.array_min(F.filter("_turns", lambda t: t > F.col("since")))).drop("_turns")
