@@ -18,6 +18,7 @@ from panelkit.plans import indicators as ind
 from panelkit.plans import quality, report
 from panelkit.plans import releases as rel
 from panelkit.plans.cell_store import CellStore
+from panelkit.plans.panel import by_indicator
 from panelkit.plans.panel import clean_panel as build_clean_panel
 from panelkit.session import ensure_checkpoint_dir, run_dir
 from panelkit.sources.sinks import overwrite_partitions, read_stored, write_table
@@ -293,8 +294,9 @@ def fill_long_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-fill every cleaned series and store the filled long panel,
     partitioned by indicator; returns the stored table."""
     path = run_dir(spark, "fill_long_panel")
-    filled = ind.filled_cells(cleaned(spark, data_dir))
-    write_table(filled, path, ["indicator_code"])
+    panel = by_indicator(cleaned(spark, data_dir), load_facts(spark, data_dir).count())
+    filled = ind.filled_cells(panel)
+    write_table(filled, path, ["indicator_code"], balance=False)
     return read_stored(spark, path, filled.schema).select(
         "country_code", "income_group", "indicator_code", "year", "value", "observed")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit import queries
 from panelkit.plans import education as edu
@@ -54,3 +55,18 @@ def test_long_panels_of_an_empty_table(spark, scratch):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
     assert queries.fill_long_panel(spark, scratch).collect() == []
     assert queries.write_long_panel(spark, scratch).collect() == []
+
+
+def test_filled_panel_is_written_by_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr("panelkit.plans.panel.TASK_SERIES", 100)
+    code = "CASE WHEN id % 2 = 0 THEN 'HOT' WHEN id > 10 THEN concat('I', id % 20) END"
+    facts = spark.range(3000).selectExpr("'AAA' country_code", f"{code} indicator_code", "double(id) x2011")
+    spark.createDataFrame([], FACTS_SCHEMA).unionByName(facts.union(facts), True).write.parquet(f"{scratch}/indicator_facts.parquet")
+    spark.createDataFrame([], ECONOMIES_SCHEMA).unionByName(
+        spark.sql("SELECT 'AAA' country_code, 'High income' income_group"), True).write.parquet(f"{scratch}/economies.parquet")
+    files = queries.fill_long_panel(spark, scratch).groupBy("indicator_code", F.input_file_name().alias("file")).agg(
+        F.count("*").alias("n"), F.count_distinct("value").alias("series")).collect()
+    assert sum(f.n for f in files) == 30_000 and sum(f.series for f in files) == 3000
+    assert {f.indicator_code for f in files} == {"HOT", None, *(f"I{k}" for k in range(1, 20, 2))}
+    assert max(f.series for f in files) <= 200
+    assert len(files) <= 12 + 60
