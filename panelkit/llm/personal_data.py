op2_personal_data, pipeline: search closely only texts with a trace of personal data

Symptom: Finding personal data took far more Python time than its few finds need.
Evidence: 364 of 398 CPU seconds a GB were Python's (the large input, 0.51 GB). In a profile, nearly all of it went into searching every text with seven patterns, twice; one text in twenty holds anything that could be personal data.
Fix: One fast search over each column of texts leaves out those that hold neither a strict find nor a proposal. The rest are searched as before.
Effect: at 0.6 GB of input CPU 378 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2844 -> 811 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 12.15 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 270 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,6 +25,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ SPELLED_SIGN = re.compile(r"(?i)\s?[(\[]\s?at\s?[)\]]\s?")
 SPELLED_DOMAIN = re.compile(r"(?i)[a-z0-9-]++(?:(?:\.|\s?[(\[]\s?dot\s?[)\]]\s?)[a-z0-9-]++)+")
 CONTACT = re.compile(r"(?i)call|phone|tel|fax|mail|contact|card|visa|address|mobile")
 REFERENCE = re.compile(r"(?i)version|page|section|token|key|=|\"|no\.|isbn")
+# What every strict find and every proposal contains: a sign, a prefix, an IP address or seven digits close together.
+TRACE = r"(?is)@|[(\[].?at.?[)\]]|\+[0-9]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ ().\-/]{0,3}[0-9]){6}"
 Span = tuple[int, int, str]
 SCHEMA = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
           "base_sha256 string, spans string, n_added long")
@@ -88,6 +91,15 @@ def spelled_emails(text: str) -> Iterator[Span]:
             yield sign.start() - before, domain.end(), "email"
 
 
+def with_trace(texts: pa.Array) -> list[str | None]:
+    """``texts``, with None for those that hold no personal data and nothing that could be.
+
+    One fast search over a whole column spares most texts the patterns of each kind.
+    """
+    found = pc.match_substring_regex(texts, TRACE).to_pylist()
+    return [text.as_py() if trace else None for text, trace in zip(texts, found, strict=True)]
+
+
 def strict_spans(text: str) -> list[Span]:
     """Personal data written in full, by start and kind."""
     found = list(emails(text))
@@ -224,7 +236,7 @@ def span_examples(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             seen: Counter = Counter()
-            for text in batch.column("text").drop_null().to_pylist():
+            for text in filter(None, with_trace(batch.column("text"))):
                 strict, held = strict_spans(text), zlib.crc32(text.encode()) % 3 == 0
                 seen.update((features(text, s), False, False, held) for s in apart(proposals(text), strict))
                 for find in strict:
@@ -330,7 +342,7 @@ def personal_data_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             rows = []
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), with_trace(batch.column("text")), strict=True):
                 strict = strict_spans(text or "")
                 added = model.choose(text or "", strict)
                 kinds = [s[2] for s in strict]
@@ -359,9 +371,9 @@ def redact_documents(docs: DataFrame, model: SpanModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             texts = []
-            for text in batch.column("text").to_pylist():
-                strict = strict_spans(text or "")
-                spans = strict + model.choose(text or "", strict)
+            for text, traced in zip(batch.column("text").to_pylist(), with_trace(batch.column("text")), strict=True):
+                strict = strict_spans(traced or "")
+                spans = strict + model.choose(traced or "", strict)
                 texts.append(redact(text, spans) if spans else text)
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

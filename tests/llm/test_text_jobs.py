@@ -8,6 +8,7 @@ import time
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from panelkit.llm import (benchmark_overlap, licenses, near_duplicates, packing, personal_data, quality_rules,
@@ -181,6 +182,22 @@ def test_strict_finds_follow_their_patterns():
         assert personal_data.strict_spans(text) == sorted(want, key=lambda s: (s[0], personal_data.KINDS.index(s[2]))), text
 
 
+def test_only_texts_with_a_trace_are_searched_closely(spark):
+    # All numbers and addresses are made up for the test.
+    draw = random.Random(5)
+    parts = ["0.", "12", "255", "7", " ", "-", "+", "(", ")", "/", ".", "é", "\n", "@", "a", "b.c", "(at)", "[\u00a0At\n]", "(\u2003aT )", "4111 1111"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(20_000)]
+    found = [bool(personal_data.strict_spans(t) or personal_data.proposals(t)) for t in texts]
+    column = pa.array([*texts, None])
+    kept = [text for at in range(0, len(column), 999) for text in personal_data.with_trace(column.slice(at, 999))]
+    assert 2000 < sum(found) < 18_000 and kept.pop() is None and kept.count(None) > 2000
+    assert all(k == t if f else k in (None, t) for t, k, f in zip(texts, kept, found))
+
+    plain, model = [None, "", "ka\n12 (3)", "été 2024"], personal_data.SpanModel(personal_data.BoostedTrees())
+    docs = spark.createDataFrame([*enumerate([*plain, "x@mail.example.org", "10.0.0.1"]), (0, None)], "doc_id long, text string")
+    assert [r.text for r in personal_data.redact_documents(docs, model).orderBy("doc_id").collect()] == [None, *plain, "<EMAIL>", "<IP>"]
+
+
 def test_long_logs_take_time_in_proportion():
     class Chance:
         def chance(self, features):
